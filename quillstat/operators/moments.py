@@ -109,3 +109,70 @@ def compute_group_moments(df: DataFrame, cols: list[str], by: list[str],
         raise ValueError(f"more than {max_groups} groups; solve per group on the executors")
     return {tuple(r[b] for b in by): _row_to_moments(r, cols, tuple(r[b] for b in by))
             for r in rows}
+
+
+def compute_moments_wide(df: DataFrame, cols: list[str]) -> Moments:
+    """Moments of many columns: per-partition NumPy blocks merged with Chan's pairwise update.
+
+    Each task reduces its complete rows to (n, mean, centred scatter) with one
+    matrix product per Arrow batch; the Spark driver merges one p x p block per
+    partition. Used for wide designs (spline bases, many indicators) where one
+    `covar_pop` expression per pair would be slow to generate.
+    """
+    import pandas as pd
+
+    if len(cols) > MAX_MOMENT_COLUMNS:
+        raise ValueError(f"{len(cols)} columns exceed the moment limit {MAX_MOMENT_COLUMNS}")
+    p = len(cols)
+
+    def run(batches):
+        n, mean, scatter = 0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            x = pdf.to_numpy(float)
+            if len(x) == 0:
+                continue
+            bm = x.mean(axis=0)
+            d = x - bm
+            bs = d.T @ d
+            n, mean, scatter = _chan_merge(n, mean, scatter, len(x), bm, bs)
+        if n:
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "scatter": [scatter.ravel().tolist()]})
+
+    data = df.select([F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    parts = data.mapInPandas(run, "n long, mean array<double>, scatter array<double>").collect()
+    n, mean, scatter = 0, np.zeros(p), np.zeros((p, p))
+    for r in parts:
+        n, mean, scatter = _chan_merge(n, mean, scatter, int(r["n"]), np.array(r["mean"]),
+                                       np.array(r["scatter"]).reshape(p, p))
+    if n == 0:
+        return Moments(0, list(cols), np.full(p, np.nan), np.full((p, p), np.nan))
+    return Moments(n, list(cols), mean, scatter / n)
+
+
+def _chan_merge(na, ma, sa, nb, mb, sb):
+    if na == 0:
+        return nb, mb, sb
+    n = na + nb
+    delta = mb - ma
+    return n, ma + delta * (nb / n), sa + sb + np.outer(delta, delta) * (na * nb / n)
+
+
+def standardized_moments(m: Moments, cols: list[str], keep: list[str]) -> tuple[Moments, dict]:
+    """Moments of z = (x - mean) / population sd for `cols`, plus unchanged `keep` columns.
+
+    Derived algebraically from `m`, so standardising costs no further scan.
+    Returns the new moments (names `cols` + `keep`) and {col: (mean, sd)}.
+    """
+    names = list(cols) + list(keep)
+    idx = m.index(names)
+    cov = m.cov[np.ix_(idx, idx)].copy()
+    mean = m.mean[idx].copy()
+    scale = {}
+    for i, c in enumerate(cols):
+        sd = float(np.sqrt(max(cov[i, i], 0.0)))
+        sd = sd if sd > 0 else 1.0
+        scale[c] = (float(mean[i]), sd)
+        cov[i, :] /= sd
+        cov[:, i] /= sd
+        mean[i] = 0.0
+    return Moments(m.n, names, mean, cov, m.key), scale

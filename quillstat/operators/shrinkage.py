@@ -44,6 +44,38 @@ def _project(xs: list[str], mean: np.ndarray, vecs: np.ndarray, k: int):
     return cols
 
 
+def lookup(values: list, index) -> "F.Column":
+    """values[index] for a 0-based integer column, from a literal array."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+
+
+def _score_partitions(df: DataFrame, cols: list[str], keys: list, score) -> DataFrame:
+    """Sum per-key squared errors over all rows with vectorised NumPy in each task.
+
+    `score(block)` maps an (rows x len(cols)) array to an (rows x len(keys))
+    array of squared errors. Only one (key, sum, count) row per key and task is
+    shuffled; returns (key index `i`, loocv_mse).
+    """
+    k = len(keys)
+
+    def run(batches):
+        sums = np.zeros(k)
+        count = 0
+        for pdf in batches:
+            block = pdf[cols].to_numpy(float)
+            if len(block) == 0:
+                continue
+            sums += np.asarray(score(block)).sum(axis=0)
+            count += len(block)
+        if count:
+            yield pd.DataFrame({"i": np.arange(k, dtype=np.int32), "sq": sums,
+                                "cnt": np.full(k, count, dtype=np.int64)})
+
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    parts = data.mapInPandas(run, "i int, sq double, cnt long")
+    return parts.groupBy("i").agg((F.sum("sq") / F.sum("cnt")).alias("loocv_mse"))
+
+
 def ridge_loocv(df: DataFrame, m: Moments, y: str, xs: list[str], alphas: list[float]) -> DataFrame:
     """Leave-one-out MSE of ridge (RSS + a |beta|^2, free intercept) for every penalty.
 
@@ -56,21 +88,16 @@ def ridge_loocv(df: DataFrame, m: Moments, y: str, xs: list[str], alphas: list[f
     g = vecs.T @ sxy
     xbar = m.means(xs)
     ybar = float(m.means([y])[0])
-    p = len(xs)
-    rows = df.select(*_project(xs, xbar, vecs, p), (F.col(y).cast("double") - F.lit(ybar)).alias("__yc"))
-    alpha_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(a)).alias("a")) for i, a in enumerate(alphas)])
-    ex = rows.select("*", F.explode(alpha_arr).alias("__al"))
-    a = F.col("__al.a")
-    fit = None
-    lev = F.lit(1.0 / n)
-    for j in range(p):
-        denom = F.lit(float(lam[j])) + a
-        term = F.col(f"__z{j}") * F.lit(float(g[j])) / denom
-        fit = term if fit is None else fit + term
-        lev = lev + F.col(f"__z{j}") * F.col(f"__z{j}") / denom
-    loo = (F.col("__yc") - fit) / (F.lit(1.0) - lev)
-    out = ex.groupBy(F.col("__al.i").alias("i"), a.alias("alpha")).agg(F.avg(loo * loo).alias("loocv_mse"))
-    return out
+    inv = 1.0 / (lam[:, None] + np.asarray(alphas, dtype=float)[None, :])
+
+    def score(block):
+        z = (block[:, :-1] - xbar) @ vecs
+        fit = (z * g) @ inv
+        lev = 1.0 / n + (z * z) @ inv
+        return ((block[:, -1:] - ybar - fit) / (1.0 - lev)) ** 2
+
+    out = _score_partitions(df, list(xs) + [y], alphas, score)
+    return out.select("i", lookup(alphas, F.col("i")).alias("alpha"), "loocv_mse")
 
 
 def pcr_loocv(df: DataFrame, m: Moments, y: str, xs: list[str]) -> DataFrame:
@@ -87,18 +114,46 @@ def pcr_loocv(df: DataFrame, m: Moments, y: str, xs: list[str]) -> DataFrame:
     sxy = m.centred(xs, [y])[:, 0]
     g = vecs.T @ sxy
     p = len(xs)
-    rows = df.select(*_project(xs, xbar, vecs, p), (F.col(y).cast("double") - F.lit(ybar)).alias("__yc"))
-    items = []
-    fit = F.lit(0.0)
-    lev = F.lit(1.0 / n)
-    for j in range(p):
-        if lam[j] > 1e-12 * max(lam[0], 1e-300):
-            fit = fit + F.col(f"__z{j}") * F.lit(float(g[j] / lam[j]))
-            lev = lev + F.col(f"__z{j}") * F.col(f"__z{j}") / F.lit(float(lam[j]))
-        loo = (F.col("__yc") - fit) / (F.lit(1.0) - lev)
-        items.append(F.struct(F.lit(j + 1).alias("m"), (loo * loo).alias("sq")))
-    ex = rows.select(F.explode(F.array(*items)).alias("__it"))
-    return ex.groupBy(F.col("__it.m").alias("m")).agg(F.avg("__it.sq").alias("loocv_mse"))
+    ok = lam > 1e-12 * max(lam[0], 1e-300)
+    coef = np.where(ok, g / np.where(ok, lam, 1.0), 0.0)
+    inv = np.where(ok, 1.0 / np.where(ok, lam, 1.0), 0.0)
+
+    def score(block):
+        z = (block[:, :-1] - xbar) @ vecs
+        fit = np.cumsum(z * coef, axis=1)
+        lev = 1.0 / n + np.cumsum(z * z * inv, axis=1)
+        return ((block[:, -1:] - ybar - fit) / (1.0 - lev)) ** 2
+
+    out = _score_partitions(df, list(xs) + [y], list(range(1, p + 1)), score)
+    return out.select((F.col("i") + 1).alias("m"), "loocv_mse")
+
+
+def ols_loocv_many(df: DataFrame, fits: list, cols_of: list[list[str]], y: str) -> DataFrame:
+    """Exact leave-one-out MSE, mean of (e / (1 - h))^2, of several least-squares fits in one scan.
+
+    `fits[i]` is a fitted model (with intercept) over the columns `cols_of[i]`.
+    Returns (i, loocv_mse).
+    """
+    cols = sorted({c for cs in cols_of for c in cs})
+    pos = {c: j for j, c in enumerate(cols)}
+    parts = []
+    for fit in fits:
+        idx = [pos[t] for t in fit.kept]
+        b = np.array([fit.coef[t] for t in fit.kept])
+        parts.append((idx, b, float(fit.coef["Intercept"]), fit.xbar, fit.s_inv, fit.n))
+
+    def score(block):
+        x, yv = block[:, :-1], block[:, -1]
+        out = np.empty((len(block), len(parts)))
+        for j, (idx, b, b0, xbar, s_inv, n) in enumerate(parts):
+            xk = x[:, idx]
+            e = yv - b0 - xk @ b
+            d = xk - xbar
+            h = 1.0 / n + np.einsum("bi,ij,bj->b", d, s_inv, d)
+            out[:, j] = (e / (1.0 - h)) ** 2
+        return out
+
+    return _score_partitions(df, cols + [y], list(range(len(fits))), score)
 
 
 def lasso_cd(sxx: np.ndarray, sxy: np.ndarray, m: np.ndarray, alpha: float, beta0: np.ndarray,
