@@ -315,3 +315,45 @@ def diabetes_knn_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     best = Window.orderBy(F.col("test_error").asc_nulls_last(), "k")
     return out.select(F.col("k").cast("int"), "train_error", "test_error") \
         .withColumn("best", F.row_number().over(best) == 1)
+
+
+PERMUTATION_REPEATS = 30
+PERMUTATION_SEED = 17
+PERMUTATION_BUCKETS = 64
+
+
+def diabetes_permutation_importance(spark: SparkSession, data_dir: str,
+                                    repeats: int = PERMUTATION_REPEATS) -> DataFrame:
+    """Mean loss of held-out accuracy when one feature is shuffled, over 30 repeats.
+
+    The classifier is the L2-penalised logistic model fitted on the training
+    rows. A repeat orders the held-out rows by md5(seed:repeat:id) within hash
+    buckets and gives each row the next row's feature value (cyclically), a
+    shuffle that needs no global sort; each feature is permuted on its own
+    while the others keep their values.
+    """
+    df = records(spark, data_dir)
+    betas = K.logistic_newton(df.where(~is_test()), FEATURES, LABEL)
+    beta = betas["all"]
+    test = df.where(is_test()).select("patient_id", *FEATURES, LABEL)
+    reps = test.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
+    key = F.md5(F.concat_ws(":", F.lit(str(PERMUTATION_SEED)), F.col("rep"), F.col("patient_id")))
+    reps = reps.withColumn("__h", key).withColumn(
+        "__bucket", F.pmod(F.conv(F.substring("__h", 1, 6), 16, 10).cast("bigint"), F.lit(PERMUTATION_BUCKETS)))
+    w = Window.partitionBy("rep", "__bucket").orderBy("__h", "patient_id")
+    shuffled = reps.select("*", *[F.coalesce(F.lead(f).over(w), F.first(f).over(w)).alias(f"__s_{f}")
+                                  for f in FEATURES])
+    base_score = K.linear_score(beta, FEATURES)
+    correct = lambda score: ((score >= 0).cast("int") == F.col(LABEL)).cast("double")
+    exprs = [F.avg(correct(base_score)).alias("__base")]
+    for j, f in enumerate(FEATURES):
+        score = base_score + F.lit(float(beta[j + 1])) * (F.col(f"__s_{f}").cast("double") - F.col(f).cast("double"))
+        exprs.append(F.avg(correct(score)).alias(f"__acc_{j}"))
+    per_rep = shuffled.groupBy("rep").agg(*exprs)
+    long = per_rep.select("rep", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), (F.col("__base") - F.col(f"__acc_{j}")).alias("drop"))
+        for j, f in enumerate(FEATURES)])).alias("x"), "__base").select("rep", "x.*", "__base")
+    out = long.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_samp("drop").alias("sd_drop"),
+                                      F.first("__base").alias("base_accuracy"))
+    rank = Window.orderBy(F.col("mean_drop").desc(), "feature")
+    return out.withColumn("rank", F.row_number().over(rank).cast("int"))
