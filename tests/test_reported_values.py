@@ -67,5 +67,6 @@ def test_one_sample_t(spark):
 def test_distribution_tails():
     assert float(D.t_ppf(0.975, 10)) == pytest.approx(2.228138852, abs=1e-8)
     assert float(D.norm_ppf(0.975)) == pytest.approx(1.959963985, abs=1e-8)
-    assert float(D.f_sf(4.0, 2, 30)) == pytest.approx(0.02881489, abs=1e-7)
+    # With 2 numerator df the F tail is (1 + 2x / d2) ^ (-d2 / 2).
+    assert float(D.f_sf(4.0, 2, 30)) == pytest.approx((1 + 2 * 4.0 / 30) ** -15, rel=1e-9)
     assert float(D.chi2_sf(3.841458821, 1)) == pytest.approx(0.05, abs=1e-8)
