@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token boundaries: runs of blanks, tabs and line breaks.
-TOKEN_SEPARATORS = r"[ \t\r\n]+"
-# A signed ASCII integer at the start of a token.
-LEADING_INTEGER = r"^[+-]?[0-9]+"
+# A signed ASCII integer at the start of a token: the text start or a blank,
+# tab or line break, then an optional sign and the digit run (captured).
+LEADING_INTEGER = r"(?:^|[ \t\r\n])([+-]?[0-9]+)"
 
 
 def sum_over(items: Column, term) -> Column:
@@ -23,6 +22,6 @@ def max_leading_integer(text: Column) -> Column:
     value is that sign and digit run ('42kg' gives 42). Values outside the
     64-bit range are ignored. Null text gives 0.
     """
-    tokens = F.split(F.coalesce(text, F.lit("")), TOKEN_SEPARATORS)
-    values = F.transform(tokens, lambda t: F.regexp_extract(t, LEADING_INTEGER, 0).try_cast("bigint"))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LEADING_INTEGER), 1)
+    values = F.transform(found, lambda t: t.try_cast("bigint"))
     return F.greatest(F.coalesce(F.array_max(values), F.lit(0)), F.lit(0)).cast("bigint")

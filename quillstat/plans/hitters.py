@@ -370,9 +370,9 @@ def salary_tree_ensembles(spark: SparkSession, data_dir: str, trees: int = ENSEM
     models = {
         "tree": DecisionTreeRegressor(maxDepth=30, minInstancesPerNode=1, maxBins=64, seed=1),
         "bagging": RandomForestRegressor(numTrees=trees, featureSubsetStrategy="all", subsamplingRate=1.0,
-                                         bootstrap=True, maxDepth=8, maxBins=64, seed=2),
+                                         bootstrap=True, maxDepth=6, maxBins=64, seed=2),
         "forest": RandomForestRegressor(numTrees=trees, featureSubsetStrategy="onethird", subsamplingRate=1.0,
-                                        bootstrap=True, maxDepth=8, maxBins=64, seed=3),
+                                        bootstrap=True, maxDepth=6, maxBins=64, seed=3),
     }
     rows = []
     for name, est in models.items():
