@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.llm import near_duplicates, packing, quality_rules, repeated_passages, token_stream
+from quillstat.llm import (fingerprints, fuzzy_lines, main_text, near_duplicates, packing, quality_rules, repeated_passages, surrogates,
+                           token_stream)
 from quillstat.session import read_table
 
 
@@ -43,3 +44,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced; set SURROGATE_KEY to a secret of your own."""
+    return surrogates.replace_private_data(read_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "sample key"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that repeat, exactly or with small edits."""
+    return fuzzy_lines.remove_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it compares with an edited copy and with the next document."""
+    out = fingerprints.edit_sensitivity(read_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                      "near_edited", "near_next")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    out = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return out.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
