@@ -82,9 +82,10 @@ def _suffixes(window: int):
                     own = _anchors_of(words, window).view(np.int64)
                     slot = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
                     at = np.flatnonzero(shared[slot] == own)
+                    path, first = np.unique(window_hashes(words, window)[at].view(np.int64), return_index=True)
+                    at = at[first]  # one row for all places of a path in the text
                     n = tasks[slot[at]]
                     share = np.where(n > 1, int(mix(np.array([ids[i]]).astype(np.uint64))[0] >> np.uint64(8)) % np.maximum(n, 1) + 1, 0)
-                    path = window_hashes(words, window)[at].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(path), pa.array(share.astype(np.int32)), pa.array(np.full(len(at), ids[i])), pa.array(at.astype(np.int32))],
                         names=["path", "share", "id", "at"])
@@ -128,7 +129,8 @@ def _cut(window: int):
                     if len(at) and at.min() < 0:
                         cover[0] = 1
                     else:
-                        at = np.unique(at)
+                        paths = window_hashes(next(word_slices(pa.array([text.as_py()]))).hashes, window)
+                        at = np.flatnonzero(np.isin(paths, paths[at]))
                         cover[at] += 1
                         cover[at + window] -= 1
                     out = np.cumsum(cover)[:len(words)] > 0
