@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -50,9 +51,14 @@ def _run(query_builder, checkpoint_dir: str, sink_dir: str, timeout_s: float | N
 
 
 def _read_changelog(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
-    if not os.path.exists(sink_dir) or not any(n.startswith("batch=") for n in os.listdir(sink_dir)):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.schema(schema + ", batch_id bigint").parquet(sink_dir)
+    """All micro-batches written so far; no rows while the sink doesn't exist. `sink_dir` may be any path or URI that Spark reads."""
+    schema += ", batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(sink_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 SUMMARY_SCHEMA = ("feed_id bigint, n_items bigint, total double, n_positive bigint, n_negative bigint, "

@@ -118,3 +118,11 @@ def test_stream_batches_keep_open_batch_across_restart(spark, tmp_path):
     got = sorted(tuple(r) for r in S.capacity_batches_state(spark, sink).collect())
     assert got == [(1, 1, 2, 90.0, False), (1, 2, 1, 20.0, False), (1, 3, 1, 150.0, False), (1, 4, 1, 10.0, True)]
     assert [r["item_id"] for r in S.late_items(spark, sink).collect()] == [5]
+
+
+def test_stream_state_is_read_from_uris(spark, tmp_path):
+    sink = (tmp_path / "sink").as_uri()
+    assert S.running_summary_state(spark, sink).collect() == []
+    row = spark.createDataFrame([(1, 2, 3.0, 2, 0, 0, 0)], S.SUMMARY_SCHEMA + ", batch_id bigint")
+    row.write.parquet(sink + "/batch=0")
+    assert [tuple(r)[:3] for r in S.running_summary_state(spark, sink).collect()] == [(1, 2, 3.0)]
