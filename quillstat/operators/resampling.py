@@ -16,13 +16,32 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Most distinct values shipped to every replicate task.
 MAX_HISTOGRAM_VALUES = 2_000_000
 
 
+def next_in_shuffle(df: DataFrame, cols: list[str], key: Column, by: str, rows_per_block: int = 10_000) -> DataFrame:
+    """Give every row the values that `cols` have in the next row of a random order, within each value of `by`.
+
+    `key` is a hexadecimal digest per row that sets the order; the last row takes the first one's
+    values, so each value is handed on exactly once. Blocks of about `rows_per_block` rows are
+    ordered on their own and linked through their first rows, so no task sorts a whole group.
+    Adds the struct column `shuffled`; `by` must not be null.
+    """
+    largest = df.groupBy(by).count().agg(F.max("count")).first()[0] or 0
+    block = F.pmod(F.xxhash64("__key"), F.lit(largest // rows_per_block + 1))
+    rows = df.withColumn("__key", key).withColumn("__block", block).withColumn("__own", F.struct(*cols))
+    starts = rows.groupBy(by, "__block").agg(F.min(F.struct("__key", "__own")).alias("first"))
+    blocks = Window.partitionBy(by).orderBy("__block")
+    following = starts.select(by, "__block", F.coalesce(F.lead("first").over(blocks), F.first("first").over(blocks))["__own"].alias("__after"))
+    inside = Window.partitionBy(by, "__block").orderBy("__key", "__own")
+    return (rows.withColumn("__next", F.lead("__own").over(inside)).join(following, [by, "__block"])
+            .withColumn("shuffled", F.coalesce("__next", "__after")).drop("__key", "__block", "__own", "__next", "__after"))
+
+
 def weighted_quantile(values: np.ndarray, counts: np.ndarray, q: float) -> float:
     """Quantile at position (m - 1) q (from 0) among m = sum(counts) sorted values.
 

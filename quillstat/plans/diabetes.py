@@ -22,6 +22,7 @@ from ..operators import classify as K
 from ..operators import hypothesis as H
 from ..operators.cleaning import clean_column_names
 from ..operators.joins import band_lookup
+from ..operators.resampling import next_in_shuffle
 from ..session import read_table
 
 FEATURES = ["Pregnancies", "Glucose", "BloodPressure", "SkinThickness", "Insulin", "BMI",
@@ -319,7 +320,18 @@ def diabetes_knn_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PERMUTATION_REPEATS = 30
 PERMUTATION_SEED = 17
-PERMUTATION_BUCKETS = 64
+LOGISTIC_PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def tuned_logistic(train: DataFrame) -> np.ndarray:
+    """Coefficients of the logistic model whose penalty has the best cross-validated accuracy."""
+    found = []
+    for l2 in LOGISTIC_PENALTIES:
+        betas = K.logistic_newton(train, FEATURES, LABEL, fold=fold_of(), n_folds=N_FOLDS, l2=l2)
+        guess = (K.fold_score(betas, FEATURES, fold_of(), N_FOLDS) >= 0).cast("int")
+        accuracy = train.agg(F.avg((guess == F.col(LABEL)).cast("double"))).first()[0] or 0.0
+        found.append((accuracy, l2, betas["all"]))
+    return max(found, key=lambda x: x[:2])[2]
 
 
 def diabetes_permutation_importance(spark: SparkSession, data_dir: str,
@@ -327,22 +339,16 @@ def diabetes_permutation_importance(spark: SparkSession, data_dir: str,
     """Mean loss of held-out accuracy when one feature is shuffled, over 30 repeats.
 
     The classifier is the L2-penalised logistic model fitted on the training
-    rows. A repeat orders the held-out rows by md5(seed:repeat:id) within hash
-    buckets and gives each row the next row's feature value (cyclically), a
-    shuffle that needs no global sort; each feature is permuted on its own
-    while the others keep their values.
+    rows, its penalty chosen by cross-validation. A repeat orders the held-out rows
+    by md5(seed:repeat:id) and gives each row the next row's feature value
+    (cyclically); each feature is permuted on its own while the others keep their values.
     """
     df = records(spark, data_dir)
-    betas = K.logistic_newton(df.where(~is_test()), FEATURES, LABEL)
-    beta = betas["all"]
+    beta = tuned_logistic(df.where(~is_test()))
     test = df.where(is_test()).select("patient_id", *FEATURES, LABEL)
     reps = test.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
     key = F.md5(F.concat_ws(":", F.lit(str(PERMUTATION_SEED)), F.col("rep"), F.col("patient_id")))
-    reps = reps.withColumn("__h", key).withColumn(
-        "__bucket", F.pmod(F.conv(F.substring("__h", 1, 6), 16, 10).cast("bigint"), F.lit(PERMUTATION_BUCKETS)))
-    w = Window.partitionBy("rep", "__bucket").orderBy("__h", "patient_id")
-    shuffled = reps.select("*", *[F.coalesce(F.lead(f).over(w), F.first(f).over(w)).alias(f"__s_{f}")
-                                  for f in FEATURES])
+    shuffled = next_in_shuffle(reps, FEATURES, key, "rep").select("*", *[F.col("shuffled")[f].alias(f"__s_{f}") for f in FEATURES])
     base_score = K.linear_score(beta, FEATURES)
     correct = lambda score: ((score >= 0).cast("int") == F.col(LABEL)).cast("double")
     exprs = [F.avg(correct(base_score)).alias("__base")]

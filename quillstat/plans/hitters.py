@@ -11,10 +11,9 @@ only that p x p summary reaches the Spark driver, and row-level outputs
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -239,25 +238,20 @@ def salary_shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "method string, param double, loocv_mse double")
 
 
-def spline_columns(knot_counts: list[int]) -> tuple[dict[int, list[str]], dict[str, Fraction]]:
-    """Truncated-power cubic spline design per knot count on u in [0, 1].
+def spline_basis(df: DataFrame, u: str, knot_counts: list[int]) -> tuple[DataFrame, list[list[str]]]:
+    """Add cubic B-splines of `u` on [0, 1] for each number of equally spaced knots, both ends included.
 
-    For K knots equally spaced over the range (both ends included), the basis
-    is u, u^2, u^3 and (u - k)^3_+ for the K - 2 interior knots: with the
-    intercept, K + 2 parameters spanning the same space as the cubic B-splines.
-    Interior knots shared by several K are one column.
+    Returns the table and the columns per knot count. All K + 2 functions for K knots sum to 1, so
+    the last one is left to the model's intercept.
     """
-    knots: dict[str, Fraction] = {}
-    design: dict[int, list[str]] = {}
-    for k in knot_counts:
-        cols = ["__u1", "__u2", "__u3"]
-        for i in range(1, k - 1):
-            fr = Fraction(i, k - 1)
-            name = f"__k{fr.numerator}_{fr.denominator}"
-            knots[name] = fr
-            cols.append(name)
-        design[k] = cols
-    return design, knots
+    def bump(d: Column) -> Column:
+        return F.when(d < 1, (4 - 6 * d * d + 3 * d * d * d) / 6).when(d < 2, F.pow(2 - d, 3) / 6).otherwise(0.0)
+
+    design = [[f"__b{k}_{i}" for i in range(k + 1)] for k in knot_counts]
+    places = [F.transform(F.sequence(F.lit(-1), F.lit(k - 1)), lambda i: i.cast("double") / (k - 1)) for k in knot_counts]
+    arrays = df.select("*", *[F.transform(at, lambda x: bump(F.abs(F.col(u) - x) * (k - 1))).alias(f"__b{k}") for k, at in zip(knot_counts, places)])
+    picked = [F.col(f"__b{k}")[i].alias(name) for k, names in zip(knot_counts, design) for i, name in enumerate(names)]
+    return arrays.select(*df.columns, *picked), design
 
 
 def salary_spline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,14 +264,10 @@ def salary_spline_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = df.agg(F.min("Hits"), F.max("Hits")).collect()[0]
     width = float(hi - lo) if hi != lo else 1.0
     u = (F.col("Hits").cast("double") - F.lit(float(lo))) / F.lit(width)
-    design, knots = spline_columns(SPLINE_KNOTS)
-    based = df.select(LOG_SALARY, u.alias("__u1")).withColumns({
-        "__u2": F.pow("__u1", 2), "__u3": F.pow("__u1", 3),
-        **{name: F.pow(F.greatest(F.col("__u1") - F.lit(float(fr)), F.lit(0.0)), 3) for name, fr in knots.items()}})
-    cols = ["__u1", "__u2", "__u3", *knots, LOG_SALARY]
-    m = compute_moments_wide(based, cols)
-    fits = [R.fit_from_moments(m, LOG_SALARY, design[k]) for k in SPLINE_KNOTS]
-    scored = SH.ols_loocv_many(based, fits, [design[k] for k in SPLINE_KNOTS], LOG_SALARY)
+    based, design = spline_basis(df.select(LOG_SALARY, u.alias("__u")), "__u", SPLINE_KNOTS)
+    m = compute_moments_wide(based.drop("__u"), [c for c in based.columns if c != "__u"])
+    fits = [R.fit_from_moments(m, LOG_SALARY, cols) for cols in design]
+    scored = SH.ols_loocv_many(based, fits, design, LOG_SALARY)
     out = scored.select(SH.lookup(SPLINE_KNOTS, F.col("i")).cast("int").alias("n_knots"), "loocv_mse")
     return SH.flag_best(out, "n_knots", "loocv_mse")
 
