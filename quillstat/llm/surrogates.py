@@ -5,7 +5,8 @@ domain or a person's given name and surname. Each distinct part gets a replaceme
 from a secret key: digits stay digits, letters keep their case, card numbers keep a valid
 check digit, and names keep gender and script. The same part gets the same replacement
 everywhere, so references stay linked. Replacements that meet each other or a value of the
-corpus are derived anew until all are distinct.
+corpus are derived anew until all are distinct; after a few attempts they grow, so that
+a format with few possible values never runs out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _PATTERNS = {
 }
 #: Nothing starts inside a word or number, which also spares most attempts to match.
 ENTITY = "(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{p})" for p in _PATTERNS.values()) + ")"
+#: Attempts that keep a value's length; each further one adds a character or number.
+SAME_LENGTH_ATTEMPTS = 4
 _LATIN = "ba de fi go ha ke la mi no pa ri so ta ve lu ne".split()
 _CYRILLIC = "ба де фи го ха ке ла ми но па ри со та ве лу не".split()
 
@@ -79,9 +82,12 @@ def _replacement(key: str) -> Column:
 
         def same_format(text: Column) -> Column:
             plain_hex = text.rlike("^[0-9a-f]+$") & (kind == "code")
+            # Letters and digits of other scripts become a-z, as does everything in a value that has neither.
+            bare = ~value.rlike(r"[\p{L}\p{N}]")
             return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(plain_hex, F.lower(F.hex(F.pmod(byte(i), F.lit(16)))))
                                             .when(c.rlike("[0-9]"), letter("0", 10, i)).when(c.rlike("[a-z]"), letter("a", 26, i))
-                                            .when(c.rlike("[A-Z]"), letter("A", 26, i)).otherwise(c)), "")
+                                            .when(c.rlike("[A-Z]"), letter("A", 26, i))
+                                            .when(c.rlike(r"[\p{L}\p{M}\p{N}]") | bare, letter("a", 26, i)).otherwise(c)), "")
 
         def name(syllables: list[str], female: str, male: str, family: str) -> Column:
             stem = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda i: F.element_at(
@@ -95,14 +101,16 @@ def _replacement(key: str) -> Column:
             return bind(text, lambda t: F.concat(F.substr(t, F.lit(1), F.length(t) - 1), F.pmod(
                 -F.aggregate(doubled, F.lit(0), lambda a, d: a + d), F.lit(10)).cast("string")))
 
+        growth = F.greatest(attempt - (SAME_LENGTH_ATTEMPTS - 1), F.lit(0))
+        longer = F.concat(value, F.repeat(F.when(kind == "number", "0").otherwise("a"), growth))
         latin = ~value.rlike(r"\p{IsCyrillic}")
         host = F.concat(F.split_part(value, F.lit("."), F.lit(1)), F.repeat(F.lit("x"), attempt))
-        return (F.when(kind == "ip", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(byte(i), F.lit(254)) + 1), "."))
+        return (F.when(kind == "ip", F.array_join(F.transform(F.sequence(F.lit(1), growth + 4), lambda i: F.pmod(byte(i), F.lit(254)) + 1), "."))
                 .when(kind == "domain", F.concat(same_format(host), F.lit(".example.com")))
                 .when(kind == "card", with_check_digit(same_format(value)))
                 .when(kind.isin("female", "male", "surname") & latin, name(_LATIN, "lia", "ron", "sen"))
                 .when(kind.isin("female", "male", "surname"), name(_CYRILLIC, "лия", "рон", "енко"))
-                .otherwise(same_format(value)))
+                .otherwise(same_format(longer)))
 
     return bind(digest, of)
 
@@ -132,7 +140,7 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     Entities: e-mail addresses, phone, card and social security numbers, IPv4 addresses,
     passwords, tokens and keys, and persons named with a title. Texts without any,
     null and empty texts come back unchanged. Equal texts get equal results, so rows may repeat.
-    Number formats with few digits limit how many distinct surrogates there are.
+    A surrogate has its value's length unless too few of that length are free.
     """
     text = F.col(text_col)
     found = F.coalesce(text.rlike(ENTITY), F.lit(False))
