@@ -134,11 +134,32 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         taken = taken.union(done.select("kind", "surrogate"))
 
 
+def _named_persons(replaced: DataFrame) -> DataFrame:
+    """Per text, a map from the full names, given names and surnames of its persons to their surrogates.
+
+    A name that several persons bear goes to the first of them, unless the full name stands there.
+    """
+    persons = (replaced.where(F.exists("s", lambda x: x["kind"].isin("female", "male", "surname")))
+               .select("__text", "entity", F.slice("s", 2, 3).alias("s")))
+    full = F.struct(F.array_join("s.value", "").alias("value"), F.array_join("s.s", "").alias("s"))
+    single = F.transform(F.filter("s", lambda x: x["kind"].isNotNull()), lambda x: F.struct(x["value"].alias("value"), x["s"].alias("s")))
+    return (persons.select("__text", "entity", F.posexplode(F.concat(F.array(full), single)).alias("at", "name"))
+            .groupBy("__text", "name.value").agg(F.min(F.struct("entity", "at", "name.s")).alias("first"))
+            .groupBy("__text").agg(F.map_from_entries(F.collect_list(F.struct("value", "first.s"))).alias("__names")))
+
+
+def _with_later_mentions(gap: Column, names: Column, mention: Column) -> Column:
+    """Text between entities with the names in it replaced; `mention` is the pattern that finds them."""
+    found = F.regexp_extract_all(gap, mention, F.lit(0))
+    return F.array_join(F.zip_with(F.split(gap, mention), found, lambda a, b: F.concat(a, F.coalesce(F.element_at(names, b), F.lit("")))), "")
+
+
 def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace the entities in `text_col` by surrogates; every row and other column stays.
 
     Entities: e-mail addresses, phone, card and social security numbers, IPv4 addresses,
-    passwords, tokens and keys, and persons named with a title. Texts without any,
+    passwords, tokens and keys, and persons named with a title, together with all other places
+    where the same text has their given name or surname. Texts without any,
     null and empty texts come back unchanged. Equal texts get equal results, so rows may repeat.
     A surrogate has its value's length unless too few of that length are free.
     """
@@ -151,10 +172,15 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
                         .select("__text", "entity", "part", "p.kind", "p.value"))
     mapping = distinct_surrogates(parts.where("kind is not null").select("kind", "value").distinct(), key)
     replaced = (parts.join(mapping, ["kind", "value"], "left").groupBy("__text", "entity")
-                .agg(F.array_sort(F.collect_list(F.struct("part", F.coalesce("surrogate", "value").alias("s")))).alias("s"))
-                .groupBy("__text").agg(F.array_sort(F.collect_list(F.struct("entity", F.array_join("s.s", "").alias("s")))).alias("__s"))
-                .select("__text", F.col("__s.s").alias("__surrogates")))
+                .agg(F.array_sort(F.collect_list(F.struct("part", F.coalesce("surrogate", "value").alias("s"), "kind", "value"))).alias("s")))
+    surrogates = (replaced.groupBy("__text").agg(F.array_sort(F.collect_list(F.struct("entity", F.array_join("s.s", "").alias("s")))).alias("__s"))
+                  .select("__text", F.col("__s.s").alias("__surrogates")).join(_named_persons(replaced), "__text", "left"))
+    # In reverse order a full name comes before the given name that it starts with. Names hold only letters, spaces and hyphens.
+    names = F.array_join(F.reverse(F.array_sort(F.map_keys("__names"))), "|")
+    mention = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), names, F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
     gaps = F.split(text, ENTITY)
+    gaps = F.when(F.col("__names").isNull(), gaps).otherwise(
+        bind(mention, lambda m: F.transform(gaps, lambda gap: _with_later_mentions(gap, F.col("__names"), m))))
     rebuilt = F.array_join(F.zip_with(gaps, F.col("__surrogates"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = private.join(replaced, "__text").withColumn(text_col, rebuilt).select(*[F.col(f"`{c}`") for c in docs.columns])
+    changed = private.join(surrogates, "__text").withColumn(text_col, rebuilt).select(*[F.col(f"`{c}`") for c in docs.columns])
     return docs.where(~found).union(changed)
