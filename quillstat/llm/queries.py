@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.llm import (fingerprints, fuzzy_lines, main_text, near_duplicates, packing, quality_rules, repeated_passages, surrogates,
+from quillstat.llm import (fingerprints, fuzzy_lines, language_id, main_text, near_duplicates, packing, quality_rules, repeated_passages, surrogates,
                            token_stream)
 from quillstat.session import read_table
 
@@ -67,3 +67,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     out = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return out.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside a held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language_id.identify_languages(docs, language_id.fit_dictionaries(docs.where(~F.coalesce(held_out, F.lit(False)))))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
