@@ -26,6 +26,7 @@ from ..operators import selection as S
 from ..operators import shrinkage as SH
 from ..operators.diagnostics import dfbetas_long, influence_columns, outlier_flags
 from ..operators.moments import compute_moments, compute_moments_wide, standardized_moments
+from ..operators.trees import PrunedTrees, grow_trees, tree_nodes
 from ..session import read_table
 
 # The sixteen integer batting and fielding statistics, in table order.
@@ -384,3 +385,29 @@ def salary_tree_ensembles(spark: SparkSession, data_dir: str, trees: int = ENSEM
     share = gains / (gains.sum() or 1.0)
     rows += [("boosting", f, float(mse), float(v)) for f, v in zip(TREE_FEATURES, share)]
     return spark.createDataFrame(rows, "model string, feature string, test_mse double, importance double")
+
+
+#: Penalties tried for the pruned tree, as shares of the variance of ln salary: 0 and 10^-6 to 1 in equal steps of the exponent.
+PENALTY_SHARES = [0.0] + [10.0 ** (-6 + i / 16) for i in range(97)]
+
+
+def _pruned_trees(spark: SparkSession, data_dir: str) -> PrunedTrees:
+    df = with_indicators(salaried(spark, data_dir)).withColumn("fold", F.pmod("player_id", F.lit(10)))
+    return grow_trees(df, TREE_FEATURES, LN_SALARY, "fold", 10, PENALTY_SHARES)
+
+
+def salary_tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost-complexity pruning of a full regression tree for ln salary.
+
+    One row per penalty on each leaf: leaves and training error of the pruned tree, and the ten-fold
+    error (folds by player_id) of trees grown without the held-out players. `best` marks the penalty with the lowest.
+    """
+    trees = _pruned_trees(spark, data_dir)
+    path = trees.path.assign(best=trees.path.penalty == trees.best_penalty())
+    return spark.createDataFrame(path, "penalty double, leaves long, train_mse double, cv_mse double, best boolean")
+
+
+def salary_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the regression tree for ln salary, pruned at the penalty that cross-validation chose."""
+    trees = _pruned_trees(spark, data_dir)
+    return tree_nodes(trees, trees.best_penalty())
