@@ -19,6 +19,10 @@ from .classify import knn_join
 from .moments import Moments, compute_group_moments
 
 
+#: Numbers that travel together when tasks' sums are added up.
+SLICE = 8192
+
+
 @dataclass(frozen=True)
 class Scorer:
     """log odds of label 1 = constant + x . linear + x' quadratic x."""
@@ -33,18 +37,33 @@ class Scorer:
 
 
 def sum_over_rows(rows: DataFrame, body: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum of body(x, y, fold) over all batches of `rows` (x array<double>, y double, fold int), as a flat array."""
+    """Sum of body(x, y, fold) over all batches of `rows` (x array<double>, y double, fold int), as a flat array.
+
+    The tasks' sums are cut into slices, which are added up on the executors.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total = None
         for b in batches:
             if b.num_rows:
                 y = b.column("y").to_numpy()
-                total = total + body(b.column("x").flatten().to_numpy().reshape(len(y), -1), y, b.column("fold").to_numpy()).ravel()
-        if not np.isscalar(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(float))], names=["at", "value"])
+                new = body(b.column("x").flatten().to_numpy().reshape(len(y), -1), y, b.column("fold").to_numpy()).ravel().astype(float)
+                total = new if total is None else total + new
+        if total is not None:
+            yield as_batch({i: total[i:i + SLICE] for i in range(0, len(total), SLICE)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for at, values in zip(b.column("at").to_pylist(), b.column("part").to_pylist()):
+                sums[at] = sums.get(at, 0) + np.frombuffer(values)
+        if sums:
+            yield as_batch(sums)
 
-    sums = rows.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect()
-    return np.array([r.value for r in sorted(sums, key=lambda r: r.at)])
+    def as_batch(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], names=["at", "part"])
+
+    parts = rows.mapInArrow(run, "at long, part binary").repartition("at").mapInArrow(add, "at long, part binary").collect()
+    return np.concatenate([np.frombuffer(r.part) for r in sorted(parts, key=lambda r: r.at)] or [np.zeros(0)])
 
 
 def model_rows(df: DataFrame, features: list[str], label: str, fold: str) -> DataFrame:
@@ -152,3 +171,15 @@ def knn_held_out_counts(df: DataFrame, id_col: str, features: list[str], label:
     for r in counts:
         out[r.k][r.cell] = r["count"]
     return out
+
+
+def save_scorer(spark, scorer: Scorer, path: str) -> None:
+    """Write a fitted model as a one-row Parquet table."""
+    quadratic = None if scorer.quadratic is None else scorer.quadratic.ravel().tolist()
+    spark.createDataFrame([(float(scorer.constant), scorer.linear.tolist(), quadratic)], "constant double, linear array<double>, quadratic array<double>").write.parquet(path)
+
+
+def load_scorer(spark, path: str) -> Scorer:
+    """Read a model that `save_scorer` wrote."""
+    row = spark.read.parquet(path).first()
+    return Scorer(row.constant, np.array(row.linear), None if row.quadratic is None else np.array(row.quadratic).reshape(len(row.linear), -1))

@@ -20,10 +20,12 @@ from ..functions import columns as DC
 from ..functions.hashing import seeded_uniform, seeded_uniform_sql
 from ..operators import classify as K
 from ..operators import hypothesis as H
+from ..operators import kernels as KE
+from ..operators import model_choice as M
 from ..operators.cleaning import clean_column_names
 from ..operators.joins import band_lookup
 from ..operators.resampling import next_in_shuffle
-from ..session import read_table
+from ..session import cut_lineage, new_output_dir, read_table
 
 FEATURES = ["Pregnancies", "Glucose", "BloodPressure", "SkinThickness", "Insulin", "BMI",
             "DiabetesPedigreeFunction", "Age"]
@@ -363,3 +365,72 @@ def diabetes_permutation_importance(spark: SparkSession, data_dir: str,
                                       F.first("__base").alias("base_accuracy"))
     rank = Window.orderBy(F.col("mean_drop").desc(), "feature")
     return out.withColumn("rank", F.row_number().over(rank).cast("int"))
+
+
+#: Inverse penalties of the logistic models, 10^-2 to 10^2.
+LOGISTIC_STRENGTHS = [10.0 ** (-2 + 4 * i / 9) for i in range(10)]
+
+
+def diabetes_classifier_comparison(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Ten-fold error, sensitivity and specificity of logistic, discriminant and nearest-neighbour classifiers over their parameters.
+
+    `best` marks the lowest error; ties go to the method named first, then to the smaller parameter. The best
+    one is fitted again on all rows and written to `model_path` (a new shared folder if None): its
+    coefficients, or for nearest neighbours the labelled points with their k.
+    """
+    df = cut_lineage(records(spark, data_dir).withColumn("fold", fold_of()))
+    rows = M.model_rows(df, FEATURES, LABEL, "fold")
+    logistic = M.fit_logistic(rows, LOGISTIC_STRENGTHS, N_FOLDS)
+    discriminants = M.fit_discriminants(df, FEATURES, LABEL, "fold", N_FOLDS)
+    folds = (-1, *range(N_FOLDS))
+    models = ([("logistic", c, {f: logistic[c, f] for f in folds}) for c in LOGISTIC_STRENGTHS]
+              + [(name, None, {f: discriminants[name, f] for f in folds}) for name in ("lda", "qda")])
+    counts = [(*m[:2], c) for m, c in zip(models, M.held_out_counts(rows, [m[2] for m in models]))]
+    counts += [("knn", float(k), c) for k, c in M.knn_held_out_counts(df, "patient_id", ["Glucose", "BMI"], LABEL, "fold", N_FOLDS, KNN_SWEEP).items()]
+    n = df.count()
+
+    def share(a: float, b: float) -> float | None:
+        return float(a / (a + b)) if a + b else None
+
+    # A model that couldn't be fitted without some fold has no answer for its rows, and no error.
+    found = [(name, param, share(fp + fn, tn + tp) if tn + fp + fn + tp == n else None, share(tp, fn), share(tn, fp)) for name, param, (tn, fp, fn, tp) in counts]
+    best = min(range(len(found)), key=lambda i: (found[i][2] is None, found[i][2]))
+    path = model_path or new_output_dir(spark, "diabetes-classifier")
+    if found[best][0] == "knn":
+        df.select("patient_id", "Glucose", "BMI", LABEL, F.lit(int(found[best][1])).alias("k")).write.parquet(path)
+    else:
+        M.save_scorer(spark, models[best][2][-1], path)
+    return spark.createDataFrame([(*row, i == best) for i, row in enumerate(found)],
+                                 "method string, param double, error double, sensitivity double, specificity double, best boolean")
+
+
+SVM_COSTS = [0.01, 0.1, 1.0, 10.0]
+SVM_GAMMAS = [2.0 ** e for e in (-9, -6, -3, 0)]
+SVM_LANDMARKS = 60
+
+
+def _svm_grid(rows: DataFrame) -> list[tuple]:
+    """(kernel, gamma, C, ten-fold error, kernel error, classifier from all rows) for both kernels over their parameters."""
+    scaled = KE.standardiser(rows)
+    marks = KE.landmarks(rows, 2 * SVM_LANDMARKS)
+    grid = [("polynomial", None, KE.polynomial_features(scaled), 0.0)]
+    for gamma in SVM_GAMMAS:
+        features = KE.radial_features(scaled, marks[:SVM_LANDMARKS], gamma)
+        grid.append(("radial", gamma, features, KE.kernel_error(scaled, features, gamma, marks[SVM_LANDMARKS:] if len(marks) > SVM_LANDMARKS else marks)))
+    out = []
+    for name, gamma, features, off in grid:
+        models = KE.fit_svm(rows, features, SVM_COSTS, N_FOLDS)
+        out += [(name, gamma, c, error, off, models[c, -1]) for c, error in zip(SVM_COSTS, KE.svm_errors(rows, models, SVM_COSTS, N_FOLDS))]
+    return out
+
+
+def diabetes_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold error of support vector classifiers of Outcome with a polynomial (degree 2) and a radial kernel.
+
+    One row per kernel, gamma and C, on standardised measures. kernel_error is the root mean squared error of the
+    radial kernel's approximation on rows that aren't landmarks; majority_error is that of always naming the larger class.
+    """
+    rows = cut_lineage(M.model_rows(records(spark, data_dir).withColumn("fold", fold_of()), FEATURES, LABEL, "fold"))
+    share = rows.agg(F.avg("y")).first()[0]
+    return spark.createDataFrame([(*row[:5], min(share, 1 - share)) for row in _svm_grid(rows)],
+                                 "kernel string, gamma double, c double, cv_error double, kernel_error double, majority_error double")

@@ -20,14 +20,16 @@ from pyspark.sql.window import Window
 from ..functions import columns as DC
 from ..operators import aggregates as A
 from ..operators import clustering as CL
+from ..operators import convex as CV
 from ..operators import hypothesis as H
 from ..operators import regression as R
 from ..operators import selection as S
 from ..operators import shrinkage as SH
 from ..operators.diagnostics import dfbetas_long, influence_columns, outlier_flags
+from ..operators.model_choice import model_rows, sum_over_rows
 from ..operators.moments import compute_moments, compute_moments_wide, standardized_moments
 from ..operators.trees import PrunedTrees, grow_trees, tree_nodes
-from ..session import read_table
+from ..session import cut_lineage, read_table
 
 # The sixteen integer batting and fielding statistics, in table order.
 STATS = ["AtBat", "Hits", "HmRun", "Runs", "RBI", "Walks", "Years", "CAtBat", "CHits", "CHmRun",
@@ -411,3 +413,26 @@ def salary_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the regression tree for ln salary, pruned at the penalty that cross-validation chose."""
     trees = _pruned_trees(spark, data_dir)
     return tree_nodes(trees, trees.best_penalty())
+
+
+SALARY_LOSSES = {"squared": CV.squared_loss, "absolute": CV.absolute_loss, "cubic": CV.cubic_loss}
+
+
+def salary_loss_comparison(spark: SparkSession, data_dir: str, losses: dict[str, CV.Loss] = SALARY_LOSSES) -> DataFrame:
+    """Linear models of log10 salary that minimise different losses, and their error on held-out players.
+
+    `losses` may hold any convex function of score and label. Test rows are player_id mod 5 = 0. train_loss
+    is the mean loss at the fitted weights, within 1e-4 of the minimum.
+    """
+    rows = cut_lineage(model_rows(salaried(spark, data_dir).withColumn("fold", F.pmod("player_id", F.lit(5))), STATS, LOG_SALARY, "fold"))
+    fits = CV.minimise(rows.where("fold <> 0"), [CV.Task(loss) for loss in losses.values()])
+
+    def errors(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        off = np.stack([f.constant + x @ f.weights - y for f in fits])
+        return np.column_stack([np.tile((fold != 0).sum(), len(fits)), np.tile((fold == 0).sum(), len(fits)),
+                                (off[:, fold == 0] ** 2).sum(axis=1), np.abs(off[:, fold == 0]).sum(axis=1)])
+
+    found = sum_over_rows(rows, errors).reshape(-1, 4)
+    return spark.createDataFrame([(name, f.cost / float(train), *((float(s / test), float(a / test)) if test else (None, None)))
+                                  for name, f, (train, test, s, a) in zip(losses, fits, found)],
+                                 "loss string, train_loss double, test_mse double, test_mae double")
