@@ -51,7 +51,7 @@ def radial_features(scaled: Features, marks: np.ndarray, gamma: float) -> Featur
 
     z = scaled(marks)
     values, vectors = np.linalg.eigh(kernel(z))
-    kept = values > 1e-8 * values[-1]
+    kept = values > 1e-6 * values[-1]
     turn = vectors[:, kept] / np.sqrt(values[kept])
     return lambda x: kernel(scaled(x)) @ turn
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .classify import knn_join
 from .moments import Moments, compute_group_moments
+from .resampling import next_in_shuffle
 
 
 #: Numbers that travel together when tasks' sums are added up.
@@ -183,3 +184,26 @@ def load_scorer(spark, path: str) -> Scorer:
     """Read a model that `save_scorer` wrote."""
     row = spark.read.parquet(path).first()
     return Scorer(row.constant, np.array(row.linear), None if row.quadratic is None else np.array(row.quadratic).reshape(len(row.linear), -1))
+
+
+def permutation_importance(df: DataFrame, id_col: str, features: list[str], label: str, score: Callable[[np.ndarray], np.ndarray], repeats: int, seed: int) -> list[tuple[str, float, float]]:
+    """(feature, mean, standard deviation) of the accuracy that a classifier loses when one feature is shuffled over the rows.
+
+    `score` maps rows of features to a number that is at least 0 for label 1.
+    """
+    copies = df.select(id_col, *[F.col(f).cast("double").alias(f) for f in features], label, F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
+    shuffled = next_in_shuffle(copies, features, F.md5(F.concat_ws(":", F.lit(str(seed)), "repeat", id_col)), "repeat")
+    rows = model_rows(shuffled.withColumns({f"__{f}": F.col("shuffled")[f] for f in features}), [*features, *[f"__{f}" for f in features]], label, "repeat")
+    p = len(features)
+
+    def correct(x: np.ndarray, y: np.ndarray, repeat: np.ndarray) -> np.ndarray:
+        right = [np.ones(len(x))]
+        for j in range(-1, p):
+            changed = x[:, :p].copy()
+            if j >= 0:
+                changed[:, j] = x[:, p + j]
+            right.append((score(changed) >= 0) == y)
+        return np.stack([np.bincount(repeat, weights=r, minlength=repeats) for r in right])
+
+    n, base, *own = sum_over_rows(rows, correct).reshape(p + 2, repeats)
+    return [(f, float(((base - o) / n).mean()), float(((base - o) / n).std(ddof=1))) for f, o in zip(features, own)]

@@ -129,3 +129,67 @@ def summarise_replicates(reps: DataFrame, estimate: float) -> DataFrame:
         F.lit(float(estimate)).alias("estimate"), "boot_mean", (F.col("boot_mean") - F.lit(float(estimate))).alias("bias"),
         "std_error", F.col("qs")[0].alias("upper_95"), F.col("qs")[1].alias("ci_low"), F.col("qs")[2].alias("ci_high"),
         F.col("replicates").cast("bigint").alias("replicates"))
+
+
+def number_rows(df: DataFrame, id_col: str, by: list[str], rows_per_block: int = 10_000) -> DataFrame:
+    """Add `row`: each row's place (from 0) in its group, in an order set by `id_col` alone, which must be unique in the group.
+
+    Rows are numbered within blocks by a hash of the id, and the blocks' sizes are added up, so no task sorts a whole group.
+    """
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    rows = df.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(largest // rows_per_block + 1)))
+    before = Window.partitionBy(*by).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*by, "__block").count().select(*by, "__block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    inside = Window.partitionBy(*by, "__block").orderBy(id_col)
+    return (rows.withColumn("__place", F.row_number().over(inside) - 1).join(starts, [*by, "__block"])
+            .withColumn("row", F.col("__start") + F.col("__place")).drop("__block", "__place", "__start"))
+
+
+def draw_with_replacement(df: DataFrame, id_col: str, by: str, draws: int, seed: int) -> DataFrame:
+    """`draws` rows of each group of `by`, drawn with replacement: (by, draw from 1, id_col).
+
+    Draw i takes the row whose number is a hash of (seed, group, i), so every run draws the same rows, however they are partitioned.
+    `by` and `id_col` must not be null, and `id_col` unique in its group.
+    """
+    sizes = df.groupBy(by).agg(F.count("*").alias("__n"))
+    step = 10_000
+    numbers = (sizes.withColumn("__from", F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(step)))).repartition(by, "__from")
+               .withColumn("draw", F.explode(F.sequence("__from", F.least(F.col("__from") + step - 1, F.lit(draws))))))
+    picked = numbers.select(by, F.col("draw").cast("long").alias("draw"), F.pmod(F.xxhash64(F.lit(seed), by, "draw"), F.col("__n")).alias("row"))
+    return picked.join(number_rows(df.select(by, id_col), id_col, [by]), [by, "row"]).select(by, "draw", id_col)
+
+
+def _draws_of_block(block: int, size: int, n: int, replicates: int, seed: int) -> np.ndarray:
+    """How many of each replicate's n draws fall into rows block * size to (block + 1) * size - 1.
+
+    The draws are shared out between halves of the rows, then between quarters and so on; a half's share
+    depends on the seed and the half alone, so all tasks agree on it.
+    """
+    count, low, high = np.full(replicates, n), 0, -(-n // size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        rows = min(high * size, n) - low * size
+        left = np.random.default_rng([seed, low, high]).binomial(count, (middle - low) * size / rows)
+        count, low, high = (left, low, middle) if block < middle else (count - left, middle, high)
+    return count
+
+
+def bootstrap_sums(df: DataFrame, id_col: str, terms: dict[str, Column], replicates: int, seed: int, rows_per_block: int = 1000) -> DataFrame:
+    """Sums of `terms` over bootstrap samples: (replicate, one column for each term).
+
+    Each replicate draws as many rows as `df` has, with replacement, all from one scan: a task works out how often
+    every replicate draws each of its rows. `id_col` must be unique and not null; the result depends on the ids and `seed` only.
+    """
+    rows = number_rows(df.select(F.lit(0).alias("__all"), F.col(id_col).alias("__id"), *[t.cast("double").alias(name) for name, t in terms.items()]), "__id", ["__all"])
+    n, names = df.count(), list(terms)
+
+    def draw(part: pd.DataFrame) -> pd.DataFrame:
+        block = int(part["__part"].iloc[0])
+        part = part.sort_values("row")
+        count = _draws_of_block(block, rows_per_block, n, replicates, seed)
+        weights = np.random.default_rng([seed, block]).multinomial(count, np.full(len(part), 1 / len(part)))
+        return pd.DataFrame(weights @ part[names].to_numpy(), columns=names).assign(replicate=np.arange(replicates))
+
+    sums = (rows.withColumn("__part", F.floor(F.col("row") / rows_per_block)).groupBy("__part")
+            .applyInPandas(draw, ", ".join(f"`{name}` double" for name in terms) + ", replicate long"))
+    return sums.groupBy("replicate").agg(*[F.sum(name).alias(name) for name in terms])

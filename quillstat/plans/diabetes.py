@@ -409,28 +409,45 @@ SVM_GAMMAS = [2.0 ** e for e in (-9, -6, -3, 0)]
 SVM_LANDMARKS = 60
 
 
-def _svm_grid(rows: DataFrame) -> list[tuple]:
-    """(kernel, gamma, C, ten-fold error, kernel error, classifier from all rows) for both kernels over their parameters."""
-    scaled = KE.standardiser(rows)
-    marks = KE.landmarks(rows, 2 * SVM_LANDMARKS)
-    grid = [("polynomial", None, KE.polynomial_features(scaled), 0.0)]
+def _svm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(M.model_rows(records(spark, data_dir).withColumn("fold", fold_of()), FEATURES, LABEL, "fold"))
+
+
+def _radial_grid(rows: DataFrame) -> list[tuple]:
+    """(kernel, gamma, C, ten-fold error, kernel error, classifier from all rows) for every gamma and C."""
+    scaled, marks, out = KE.standardiser(rows), KE.landmarks(rows, 2 * SVM_LANDMARKS), []
     for gamma in SVM_GAMMAS:
         features = KE.radial_features(scaled, marks[:SVM_LANDMARKS], gamma)
-        grid.append(("radial", gamma, features, KE.kernel_error(scaled, features, gamma, marks[SVM_LANDMARKS:] if len(marks) > SVM_LANDMARKS else marks)))
-    out = []
-    for name, gamma, features, off in grid:
-        models = KE.fit_svm(rows, features, SVM_COSTS, N_FOLDS)
-        out += [(name, gamma, c, error, off, models[c, -1]) for c, error in zip(SVM_COSTS, KE.svm_errors(rows, models, SVM_COSTS, N_FOLDS))]
+        off = KE.kernel_error(scaled, features, gamma, marks[SVM_LANDMARKS:] if len(marks) > SVM_LANDMARKS else marks)
+        out += _svm_errors(rows, "radial", gamma, features, off)
     return out
 
 
+def _svm_errors(rows: DataFrame, kernel: str, gamma: float | None, features: KE.Features, off: float) -> list[tuple]:
+    models = KE.fit_svm(rows, features, SVM_COSTS, N_FOLDS)
+    return [(kernel, gamma, c, error, off, models[c, -1]) for c, error in zip(SVM_COSTS, KE.svm_errors(rows, models, SVM_COSTS, N_FOLDS))]
+
+
 def diabetes_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold error of support vector classifiers of Outcome with a polynomial (degree 2) and a radial kernel.
 
     One row per kernel, gamma and C, on standardised measures. kernel_error is the root mean squared error of the
     radial kernel's approximation on rows that aren't landmarks; majority_error is that of always naming the larger class.
     """
-    rows = cut_lineage(M.model_rows(records(spark, data_dir).withColumn("fold", fold_of()), FEATURES, LABEL, "fold"))
+    rows = _svm_rows(spark, data_dir)
     share = rows.agg(F.avg("y")).first()[0]
-    return spark.createDataFrame([(*row[:5], min(share, 1 - share)) for row in _svm_grid(rows)],
+    found = _svm_errors(rows, "polynomial", None, KE.polynomial_features(KE.standardiser(rows)), 0.0) + _radial_grid(rows)
+    return spark.createDataFrame([(*row[:5], min(share, 1 - share)) for row in found],
                                  "kernel string, gamma double, c double, cv_error double, kernel_error double, majority_error double")
+
+
+def diabetes_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures ranked by what the best radial support vector classifier of Outcome loses in accuracy when they are shuffled.
+
+    Its gamma and C have the lowest ten-fold error of the grid (cv_error; ties go to the smaller gamma, then C); it is fitted again on all rows.
+    """
+    _, gamma, c, error, _, model = min(_radial_grid(_svm_rows(spark, data_dir)), key=lambda row: (row[3], row[1], row[2]))
+    found = M.permutation_importance(records(spark, data_dir), "patient_id", FEATURES, LABEL, model, PERMUTATION_REPEATS, PERMUTATION_SEED)
+    ranked = sorted(found, key=lambda row: (-row[1], row[0]))
+    return spark.createDataFrame([(i + 1, *row, gamma, c, error) for i, row in enumerate(ranked)],
+                                 "rank int, feature string, mean_drop double, sd_drop double, gamma double, c double, cv_error double")

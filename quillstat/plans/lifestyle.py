@@ -25,6 +25,7 @@ from ..operators import selection as S
 from ..operators.diagnostics import influence_columns
 from ..operators.moments import compute_group_moments, compute_moments
 from ..operators.gradient import gradient_descent
+from ..operators.resampling import bootstrap_sums, draw_with_replacement
 from ..session import new_output_dir, read_table
 
 HOURS = ["Study_Hours_Per_Day", "Extracurricular_Hours_Per_Day", "Sleep_Hours_Per_Day",
@@ -307,3 +308,34 @@ r AS (SELECT Student_ID, list_filter([
   CASE WHEN NOT coalesce(lower(trim(Stress_Level)) IN ('low', 'moderate', 'high'), false) THEN 'stress_domain' END
   ], lambda x: x IS NOT NULL) AS failed_rules FROM d)
 SELECT Student_ID, failed_rules, len(failed_rules) = 0 AS valid FROM r"""
+
+
+def gpa_line_bootstrap(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = 11) -> DataFrame:
+    """The GPA line on study hours with its textbook standard errors, and those of lines refitted on resampled students.
+
+    One row per term. ci_low and ci_high are the 0.025 and 0.975 quantiles of the refitted lines. The errors
+    are null where they aren't defined (fewer than three students, or all with the same study hours).
+    """
+    df = students(spark, data_dir).where(F.col("GPA").isNotNull())
+    x, y = F.col("Study_Hours_Per_Day").cast("double"), F.col("GPA").cast("double")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    slope = F.try_divide(F.col("n") * F.col("xy") - F.col("x") * F.col("y"), F.col("n") * F.col("xx") - F.col("x") * F.col("x"))
+    lines = (bootstrap_sums(df, "Student_ID", terms, replicates, seed).withColumn("slope", slope)
+             .withColumn("intercept", (F.col("y") - F.col("slope") * F.col("x")) / F.col("n")))
+    spread = lines.agg(*[f for c in ("intercept", "slope") for f in (F.stddev_samp(c).alias(f"{c}_error"), F.percentile(c, F.array(F.lit(0.025), F.lit(0.975))).alias(f"{c}_ci"))])
+    m = df.agg(F.count("*").alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"), F.covar_pop(x, x).alias("xx"), F.covar_pop(x, y).alias("xy"), F.covar_pop(y, y).alias("yy"))
+    slope = F.try_divide(F.col("xy"), F.when(F.col("xx") > 0, F.col("xx")))
+    sigma2 = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0)) / F.when(F.col("n") > 2, F.col("n") - 2)
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(term).alias("term"), estimate.alias("estimate"), error.alias("formula_error"), F.col(f"{c}_error").alias("boot_error"),
+                 F.col(f"{c}_ci")[0].alias("ci_low"), F.col(f"{c}_ci")[1].alias("ci_high"), F.lit(replicates).cast("long").alias("replicates"))
+        for term, c, estimate, error in (("Intercept", "intercept", F.col("y") - slope * F.col("x"), F.sqrt(sigma2 * (1 + F.col("x") * F.col("x") / F.col("xx")))),
+                                         ("Study_Hours_Per_Day", "slope", slope, F.sqrt(sigma2 / F.col("xx"))))]))
+    return m.join(spread).select(rows)
+
+
+def stress_balanced_resample(spark: SparkSession, data_dir: str, seed: int = 5) -> DataFrame:
+    """As many students of each stress level, drawn with replacement, as the most frequent level has."""
+    df = with_stress_rank(students(spark, data_dir)).where(F.col("Stress_Rank").isNotNull()).select(F.initcap("stress_norm").alias("stress_level"), "Student_ID")
+    most = df.groupBy("stress_level").count().agg(F.max("count")).first()[0]
+    return draw_with_replacement(df, "Student_ID", "stress_level", most or 1, seed)
