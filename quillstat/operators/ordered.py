@@ -89,6 +89,17 @@ def budget_prefix(df: DataFrame, value: str, cap: float, order: list[str], by: s
         F.max(~taken).alias("stopped"))
 
 
+def release_below(df: DataFrame, value: str, limit: float, order: list[str], by: str, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Add `running_total` and `released`: whether it and all earlier ones of the key are strictly below `limit`.
+
+    Values may be negative: once the limit is reached, all later rows are held. Rows with a null value must be removed by the caller.
+    """
+    run = running_total(df, value, order, by, block_span)
+    place = F.struct(*order)
+    held = run.where(F.col("running_total") >= limit).groupBy(by).agg(F.min(place).alias("__held"))
+    return join_small(run, held, by, how="left").withColumn("released", F.col("__held").isNull() | (place < F.col("__held"))).drop("__held")
+
+
 def _sorted_stream(df: DataFrame, by: str, order: list[str], cols: list[str]) -> DataFrame:
     """Rows of each key in one partition, sorted by key then order (the sort spills)."""
     return df.select(by, *order, *cols).repartition(by).sortWithinPartitions(by, *order)

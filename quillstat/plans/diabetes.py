@@ -22,6 +22,7 @@ from ..operators import classify as K
 from ..operators import hypothesis as H
 from ..operators import kernels as KE
 from ..operators import model_choice as M
+from ..operators.aggregates import prediction_grid
 from ..operators.cleaning import clean_column_names
 from ..operators.joins import band_lookup
 from ..operators.resampling import next_in_shuffle
@@ -451,3 +452,28 @@ def diabetes_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = sorted(found, key=lambda row: (-row[1], row[0]))
     return spark.createDataFrame([(i + 1, *row, gamma, c, error) for i, row in enumerate(ranked)],
                                  "rank int, feature string, mean_drop double, sd_drop double, gamma double, c double, cv_error double")
+
+
+def diabetes_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the nearest-neighbour classifier (k = 111) predicts on a 100 by 100 grid of glucose and BMI."""
+    train = records(spark, data_dir).where(~is_test()).select("patient_id", "Glucose", "BMI", LABEL)
+    grid = prediction_grid(train, ["Glucose", "BMI"], 100, padding=1.0).withColumn("cell", F.col("i0") * 100 + F.col("i1"))
+    near = K.knn_join(grid, train, "cell", "patient_id", ["Glucose", "BMI"], KNN_K, decimals=6)
+    votes = near.groupBy("cell").agg(F.count("*").alias("n"), F.sum(f"nb_{LABEL}").alias("ones"), F.min_by(f"nb_{LABEL}", "rank").alias("nearest"))
+    guess = _majority(F.col("ones"), F.col("n"), F.col("nearest"))
+    return grid.join(votes, "cell", "left").select(
+        F.col("i0").alias("i"), F.col("i1").alias("j"), F.col("Glucose").alias("glucose"), F.col("BMI").alias("bmi"), guess.alias("predicted"),
+        F.when(guess == 1, F.col("ones")).otherwise(F.col("n") - F.col("ones")).cast("int").alias("votes"))
+
+
+DIABETES_DECISION_SURFACE_SQL = """
+WITH tr AS (SELECT * FROM diabetes WHERE patient_id % 5 <> 0),
+b AS (SELECT min(Glucose) - 1 AS gl, max(Glucose) + 1 AS gh, min(BMI) - 1 AS bl, max(BMI) + 1 AS bh FROM tr),
+g AS (SELECT i.range::INT AS i, j.range::INT AS j, gl + i.range * (gh - gl) / 99.0 AS glucose, bl + j.range * (bh - bl) / 99.0 AS bmi
+      FROM b, range(0, 100) i, range(0, 100) j),
+nb AS (SELECT i, j, g.glucose, g.bmi, tr.Outcome AS lab,
+              row_number() OVER (PARTITION BY i, j ORDER BY round((g.glucose - tr.Glucose) ^ 2 + (g.bmi - tr.BMI) ^ 2, 6), patient_id) AS rk FROM g, tr),
+v AS (SELECT i, j, any_value(glucose) AS glucose, any_value(bmi) AS bmi, count(*) AS n, sum(lab) AS ones, arg_min(lab, rk) AS nearest
+      FROM nb WHERE rk <= 111 GROUP BY i, j),
+p AS (SELECT *, CASE WHEN 2 * ones > n THEN 1 WHEN 2 * ones < n THEN 0 ELSE nearest END AS predicted FROM v)
+SELECT i, j, glucose, bmi, predicted::INT AS predicted, (CASE WHEN predicted = 1 THEN ones ELSE n - ones END)::INT AS votes FROM p"""
