@@ -41,7 +41,7 @@ def hinge_loss(score: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Task:
-    """One model to fit: its loss (score and label to cost per row), ridge penalty on standardised features, and the fold it doesn't learn from."""
+    """One model to fit: its loss (score and label to cost per row), ridge penalty (times half the squared weights), and the fold it doesn't learn from."""
 
     loss: Loss
     ridge: float = 0.0
@@ -72,7 +72,8 @@ def minimise(rows: DataFrame, tasks: list[Task], features: Callable[[np.ndarray]
     mean = spread[1:p + 1] / n
     scale = np.sqrt(np.maximum(spread[p + 1:2 * p + 1] / n - mean ** 2, 0))
     scale[scale <= 1e-9 * np.abs(mean)] = np.inf
-    upper, held, ridge = np.triu_indices(p + 1), np.array([t.held for t in tasks]), np.array([t.ridge for t in tasks])[:, None] * np.r_[0, np.ones(p)]
+    # Weights are found for standardised features, where a weight of the given ones is `scale` times as large.
+    upper, held, ridge = np.triu_indices(p + 1), np.array([t.held for t in tasks]), np.array([t.ridge for t in tasks])[:, None] * np.r_[0, 1 / scale ** 2]
     width = np.full(len(tasks), np.sqrt(max(spread[-1] / n - y_mean ** 2, 1e-12)))
     smallest = width * 1e-7
     weights = np.zeros((len(tasks), p + 1))

@@ -10,8 +10,6 @@ patient_id mod 10), so every split is reproducible and partition-independent.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,6 +17,7 @@ from pyspark.sql.window import Window
 from ..functions import columns as DC
 from ..functions.hashing import seeded_uniform, seeded_uniform_sql
 from ..operators import classify as K
+from ..operators import convex as CV
 from ..operators import hypothesis as H
 from ..operators import kernels as KE
 from ..operators import model_choice as M
@@ -203,35 +202,18 @@ def diabetes_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(1.0) - F.try_divide((fp + fn).cast("double"), n)).alias("accuracy"), "cv_accuracy")
 
 
-def _svm(df: DataFrame, feats: list[str], c: float = 1.0):
-    """Linear hinge-loss fit of 0.5 |w|^2 + C sum hinge (MLlib scales its loss by 1/n)."""
-    n = df.count()
-    vec = VectorAssembler(inputCols=feats, outputCol="__x").transform(df)
-    model = LinearSVC(featuresCol="__x", labelCol=LABEL, regParam=1.0 / (c * n), standardization=False,
-                      maxIter=500, tol=1e-7, fitIntercept=True).fit(vec)
-    return model
-
-
-def _svm_cv_error(df: DataFrame, feats: list[str], c: float = 1.0) -> float:
-    errors = []
-    for f in range(N_FOLDS):
-        train = df.where(fold_of() != f)
-        test = df.where(fold_of() == f)
-        model = _svm(train, feats, c)
-        w = model.coefficients.toArray()
-        score = K.linear_score(np.concatenate([[model.intercept], w]), feats)
-        err = test.agg(F.avg(((score > 0).cast("int") != F.col(LABEL)).cast("double"))).collect()[0][0]
-        errors.append(err)
-    return float(np.mean(errors))
-
-
 def diabetes_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear support vector classifier (C = 1): coefficients as importances and ten-fold error."""
-    df = records(spark, data_dir).select("patient_id", *FEATURES, F.col(LABEL).cast("double").alias(LABEL)).cache()
-    model = _svm(df, FEATURES)
-    cv = _svm_cv_error(df, FEATURES)
-    w = model.coefficients.toArray()
-    return spark.createDataFrame([(f, float(v), cv) for f, v in zip(FEATURES, w)],
+    rows = _svm_rows(spark, data_dir)
+    full, *others = CV.minimise(rows, [CV.Task(CV.hinge_loss, 1.0, f) for f in (-1, *range(N_FOLDS))], accuracy=1e-3)
+
+    def wrong(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        score = np.array([f.constant for f in others])[fold] + (x * np.array([f.weights for f in others])[fold]).sum(axis=1)
+        return np.stack([np.bincount(fold, weights=w, minlength=N_FOLDS) for w in ((score > 0) != y, np.ones(len(y)))])
+
+    errors, sizes = M.sum_over_rows(rows, wrong).reshape(2, N_FOLDS)
+    cv = float((errors[sizes > 0] / sizes[sizes > 0]).mean())
+    return spark.createDataFrame([(f, float(v), cv) for f, v in zip(FEATURES, full.weights)],
                                  "feature string, coefficient double, cv_error double")
 
 

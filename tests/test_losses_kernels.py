@@ -72,8 +72,7 @@ def test_radial_classifier_matches_exact_one(spark):
     scaled = K.standardiser(rows)
     assert K.kernel_error(scaled, K.radial_features(scaled, K.landmarks(rows, 60), 0.5), 0.5, x) < 1e-2
     features = K.radial_features(scaled, K.landmarks(rows, 12), 0.5)
-    # The ridge penalty is on standardised features, so the exact kernel is theirs.
-    f = features(x) / features(x).std(axis=0)
+    f = features(x)
     fit = C.minimise(rows, [C.Task(C.hinge_loss, 1.0)], features, accuracy=1e-3)[0]
     assert fit.cost == pytest.approx(_exact_svm_cost(f @ f.T, y, 1.0), rel=2e-3)
 
