@@ -29,8 +29,6 @@ BINS = 256
 TIE = 1e-9
 #: Smaller parts of a node's sum of squares are rounding errors.
 ROUNDING = 1e-12
-#: What a node knows: count, sum and sum of squares of the rows it learned from, then of the held-out rows.
-STATS = ["n", "s", "ss", "m", "hs", "hss"]
 
 
 def best_cuts(node: np.ndarray, bins: np.ndarray, n: np.ndarray, s: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +50,11 @@ def best_cuts(node: np.ndarray, bins: np.ndarray, n: np.ndarray, s: np.ndarray,
 
 @dataclass
 class Branch:
-    """Levels of nodes from the top down. In each level: stats, feature (-1 for a leaf), cut, and child (place of the left child in the next)."""
+    """Levels of nodes from the top down.
+
+    Each level has arrays: stats (count, sum and sum of squares of the rows that a node learned from, then of the held-out
+    ones), feature (-1 for a leaf), cut, and child (place of the left child in the next level).
+    """
 
     levels: list[dict[str, np.ndarray]] = field(default_factory=list)
 
