@@ -11,6 +11,7 @@ at hand, so the choice takes time in proportion to the number of cuts.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quillstat.llm.byte_alphabet import letter_bytes
 
@@ -30,6 +32,9 @@ OTHER_CUT = 16
 OTHER_STEPS = 64
 #: Sequences whose cuts are chosen together.
 BLOCK_SEQUENCES = 64
+#: White space of this length in one run overflows the fast encoder's pattern matcher; such texts take the slower library.
+BLANK_RUN = 100_000
+_LONG_BLANKS = re.compile(r"\s{%d}" % BLANK_RUN)
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -47,13 +52,19 @@ class TokenIds:
         if any(a >= b for a, b in zip(made, made[1:])):
             raise ValueError("the vocabulary's ids don't follow its merges")
         spelled = {bytes(known[c] for c in t): i for t, i in vocab.items()}
-        self.added = added
+        self.added, self.source, self.library = added, source, None
         self.encoding = tiktoken.Encoding("corpus", pat_str=_WORDS, mergeable_ranks=spelled, special_tokens=added)
         self.ends_sentence = np.zeros(max([*vocab.values(), *added.values()]) + 1, dtype=bool)
         for token, i in spelled.items():
             self.ends_sentence[i] = token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))
 
     def __call__(self, text: str) -> np.ndarray:
+        if len(text) > BLANK_RUN and _LONG_BLANKS.search(text):
+            if self.library is None:
+                self.library = Tokenizer.from_str(self.source)
+                self.library.no_truncation()
+                self.library.no_padding()
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         special = any(t in text for t in self.added)
         return np.array(self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text), dtype=np.uint32)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Query parameters that don't change what a page shows.
-TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|ref)"
+TRACKING = r"(?:utm_[a-z]+|gclid|fbclid)"
 #: Header fields of a not-modified answer that never replace stored ones: they describe the message, not the page.
 NOT_MERGED = ("connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "proxy-authenticate",
               "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade")
