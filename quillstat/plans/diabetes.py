@@ -217,11 +217,10 @@ def diabetes_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, coefficient double, cv_error double")
 
 
-def _knn_votes(neigh: DataFrame, label_col: str) -> DataFrame:
+def _knn_votes(near: DataFrame, label_col: str) -> DataFrame:
     """Per query: neighbours, votes for label 1, and the nearest neighbour's label."""
-    return neigh.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("n_nb"), F.sum(F.col(label_col)).alias("ones"),
-        F.min_by(F.col(label_col), F.col("rank")).alias("nearest"))
+    ones = F.aggregate("near", F.lit(0).cast("long"), lambda n, row: n + row[label_col])
+    return near.select("patient_id", F.size("near").cast("long").alias("n_nb"), ones.alias("ones"), F.col("near")[0][label_col].alias("nearest"))
 
 
 def _majority(ones, total, nearest):
@@ -233,8 +232,8 @@ def diabetes_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority vote of the 111 nearest training records on (Glucose, BMI) for each held-out record."""
     df = records(spark, data_dir).select("patient_id", "Glucose", "BMI", LABEL)
     train, test = df.where(~is_test()), df.where(is_test())
-    neigh = K.knn_join(test, train, "patient_id", "patient_id", ["Glucose", "BMI"], KNN_K)
-    votes = _knn_votes(neigh, f"nb_{LABEL}")
+    near = K.knn_lists(test, train, "patient_id", "patient_id", ["Glucose", "BMI"], KNN_K)
+    votes = _knn_votes(near, f"nb_{LABEL}")
     pred = _majority(F.col("ones"), F.col("n_nb"), F.col("nearest"))
     out = votes.select("patient_id", pred.alias("predicted"), "ones", "n_nb")
     out = out.select("patient_id", "predicted",
@@ -280,26 +279,21 @@ SELECT k, train_error, test_error, row_number() OVER (ORDER BY test_error, k) =
 def diabetes_knn_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error of k-nearest-neighbour votes for k = 1, 6, ..., 196, and the best k.
 
-    One neighbour join at the largest k serves every k: votes for smaller k
-    are prefix counts over the neighbour ranks.
+    One search at the largest k serves every k, and records with equal measures share its answer.
     """
     df = records(spark, data_dir).select("patient_id", "Glucose", "BMI", LABEL)
-    train = df.where(~is_test())
-    top = max(KNN_SWEEP)
-    neigh = K.knn_join(df, train, "patient_id", "patient_id", ["Glucose", "BMI"], top)
-    w = Window.partitionBy("patient_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    pref = neigh.select("patient_id", "rank", F.sum(f"nb_{LABEL}").over(w).alias("ones"),
-                        F.first(f"nb_{LABEL}").over(w).alias("nearest"))
-    last = neigh.groupBy("patient_id").agg(F.max("rank").alias("n_nb"))
-    ks = F.explode(F.array(*[F.lit(k) for k in KNN_SWEEP])).alias("k")
-    want = last.select("patient_id", "n_nb", ks).withColumn("rank", F.least("k", "n_nb"))
-    picked = want.join(pref, ["patient_id", "rank"]).join(df.select("patient_id", LABEL), "patient_id")
-    pred = _majority(F.col("ones"), F.col("rank"), F.col("nearest"))
-    wrong = (pred != F.col(LABEL)).cast("double")
-    out = picked.groupBy("k").agg(F.avg(F.when(~is_test(), wrong)).alias("train_error"),
-                                  F.avg(F.when(is_test(), wrong)).alias("test_error"))
+    near = K.nearest_points(df, df.where(~is_test()), "patient_id", ["Glucose", "BMI"], max(KNN_SWEEP))
+    votes = K.majority_votes(near, LABEL, KNN_SWEEP)
+    alike = df.groupBy(F.col("Glucose").cast("double").alias("at0"), F.col("BMI").cast("double").alias("at1"), LABEL, is_test().alias("test")).count()
+    guesses = alike.join(votes, ["at0", "at1"]).select("test", LABEL, "count", F.posexplode("guess").alias("i", "guess"))
+    wrong = (F.col("guess") != F.col(LABEL)).cast("long")
+
+    def error(rows):
+        return F.sum(F.when(rows, wrong * F.col("count"))) / F.sum(F.when(rows & wrong.isNotNull(), F.col("count")))
+
+    out = guesses.groupBy("i").agg(error(~F.col("test")).alias("train_error"), error(F.col("test")).alias("test_error"))
     best = Window.orderBy(F.col("test_error").asc_nulls_last(), "k")
-    return out.select(F.col("k").cast("int"), "train_error", "test_error") \
+    return out.select(F.array(*[F.lit(k) for k in KNN_SWEEP])[F.col("i")].alias("k"), "train_error", "test_error") \
         .withColumn("best", F.row_number().over(best) == 1)
 
 
