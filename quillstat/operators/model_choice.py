@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .classify import knn_join
+from .classify import majority_votes
 from .moments import Moments, compute_group_moments
+from .nearest import nearest_points
 from .resampling import next_in_shuffle
 
 
@@ -160,17 +161,15 @@ def knn_held_out_counts(df: DataFrame, id_col: str, features: list[str], label:
     """
     rows = df.select(F.col(id_col).alias("id"), *features, F.col(label).cast("int").alias("label"), F.col(fold).cast("int").alias("fold"))
     given = rows.select("id", *features, "label", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))).alias("fold"))
-    near = knn_join(rows.drop("label"), given, "id", "id", features, max(ks), by="fold", decimals=6)
-    votes = Window.partitionBy("id").orderBy("rank")
-    last = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("rank"))) == 1
-    sofar = near.select("id", "rank", F.sum("nb_label").over(votes).alias("ones"), F.first("nb_label").over(votes).alias("nearest"), last.alias("last"))
-    # A rank serves the k that equals it; the last one serves all larger k too.
-    k = F.explode(F.filter(F.array(*[F.lit(k) for k in ks]), lambda k: (k == F.col("rank")) | (F.col("last") & (k > F.col("rank"))))).alias("k")
-    guess = F.when(2 * F.col("ones") == F.col("rank"), F.col("nearest")).otherwise((2 * F.col("ones") > F.col("rank")).cast("int"))
-    counts = (sofar.select("id", k, guess.alias("guess")).join(rows.select("id", "label"), "id").groupBy("k", (2 * F.col("label") + F.col("guess")).alias("cell")).count()).collect()
+    votes = majority_votes(nearest_points(rows.drop("label"), given, "id", features, max(ks), by="fold", decimals=6), "label", ks)
+    # Rows with equal features in the same fold get the same answer.
+    place = [F.col(f).cast("double").alias(f"at{i}") for i, f in enumerate(features)]
+    alike = rows.groupBy(F.col("fold").alias("group"), *place, "label").count()
+    guesses = alike.join(votes, ["group", *[f"at{i}" for i in range(len(features))]]).select("label", "count", F.posexplode("guess").alias("i", "guess"))
+    counts = guesses.groupBy("i", (2 * F.col("label") + F.col("guess")).alias("cell")).agg(F.sum("count").alias("n")).collect()
     out = {k: np.zeros(4) for k in ks}
     for r in counts:
-        out[r.k][r.cell] = r["count"]
+        out[ks[r.i]][r.cell] = r.n
     return out
 
 
