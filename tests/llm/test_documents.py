@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quillstat.llm import near_duplicates, repeated_passages
@@ -69,6 +71,17 @@ def test_near_duplicate_groups(corpus, percent):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_link_to_a_less_likely_member_of_a_group():
+    """Made-up sets: by MinHash the first member of the other group looks closest, but only the second one is similar enough."""
+    one = np.arange(100, dtype=np.uint64)
+    grams = [one, np.r_[one[:80], one[:20] + np.uint64(1000)], np.r_[one[:95], one[:5] + np.uint64(2000)], np.arange(5000, 5100, dtype=np.uint64)]
+    likely = np.ones((4, near_duplicates._HASHES), np.uint32)
+    likely[2, 0], likely[3] = 7, 9
+    table = pa.table({"low": [0] * 4, "high": [0] * 4, "own": [0] * 4, "id": [4, 1, 2, 3], "component": [4, 1, 1, 3],
+                      "signature": [s.tobytes() for s in likely], "grams": [np.sort(g).tobytes() for g in grams]})
+    assert near_duplicates._across_groups(85)(table).to_pylist() == [{"a": 2, "b": 4}]
+
+
 @pytest.mark.parametrize(("partitions", "block"), [(4, 1000), (40, 90)])
 def test_links_among_many_texts_from_one_template(spark, monkeypatch, partitions, block):
     """Invented texts that differ in a few places, so that most pairs are just too different and few are linked."""
