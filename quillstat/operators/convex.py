@@ -8,11 +8,12 @@ interval shrinks until the rounded loss and the real one differ less than the an
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from ..session import cut_lineage
 from .model_choice import sum_over_rows
 
 Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -20,6 +21,8 @@ Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
 STEPS = np.array([0.0, 1 / 64, 1 / 16, 1 / 4, 1 / 2, 1.0, 2.0])
 #: Shares of the curvature over the interval itself, over ones 8 and 64 times as wide.
 WIDER = (1.0, 0.1, 0.001)
+#: Rows, about, on which the models of larger tables are fitted first.
+FIRST_ROWS = 100_000
 
 
 def squared_loss(score: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -56,6 +59,8 @@ class Fit:
     weights: np.ndarray
     cost: float
     gap: float
+    #: Half the interval over which the loss was averaged at last.
+    width: float = 0.0
 
 
 def minimise(rows: DataFrame, tasks: list[Task], features: Callable[[np.ndarray], np.ndarray] | None = None, accuracy: float = 5e-5, max_passes: int = 1000) -> list[Fit]:
@@ -63,7 +68,8 @@ def minimise(rows: DataFrame, tasks: list[Task], features: Callable[[np.ndarray]
 
     `features` maps the rows of x to the model's features. A pass over the rows gives slope and curvature for all models and
     the next one how far to go along their steps. `gap` bounds what the rounding of the loss can hide and adds Newton's
-    estimate of what is left to gain. Raises RuntimeError if a model isn't within `accuracy` of its minimum after `max_passes`.
+    estimate of what is left to gain. With many rows the search starts from the models of a sample, which saves passes; when
+    it ends depends on all rows. Raises RuntimeError if a model isn't within `accuracy` of its minimum after `max_passes`.
     """
     features = features or (lambda x: x)
     spread = sum_over_rows(rows, lambda x, y, fold: np.concatenate(([len(x)], (z := features(x)).sum(axis=0), (z ** 2).sum(axis=0), [y.sum(), (y ** 2).sum()])))
@@ -78,6 +84,12 @@ def minimise(rows: DataFrame, tasks: list[Task], features: Callable[[np.ndarray]
     smallest = width * 1e-7
     weights = np.zeros((len(tasks), p + 1))
     weights[:, 0] = y_mean
+    if n > 2 * FIRST_ROWS:
+        share = FIRST_ROWS / n
+        first = minimise(cut_lineage(rows.sample(share, seed=1)), [replace(t, ridge=t.ridge * share) for t in tasks], features, accuracy, max_passes)
+        used = np.isfinite(scale)
+        weights = np.array([np.r_[f.constant + f.weights @ mean, np.where(used, f.weights * np.where(used, scale, 0), 0)] for f in first])
+        width = np.array([max(f.width, w) for f, w in zip(first, smallest)])
     losses = {loss: [i for i, t in enumerate(tasks) if t.loss is loss] for loss in {t.loss for t in tasks}}
 
     def slope(score: np.ndarray, y: np.ndarray, around: np.ndarray) -> np.ndarray:
@@ -117,7 +129,7 @@ def minimise(rows: DataFrame, tasks: list[Task], features: Callable[[np.ndarray]
         close = left <= accuracy / 4 * cost
         done = close & (hidden <= accuracy / 2 * cost) | (width <= smallest)
         if done.all():
-            return [Fit(w[0] - (w[1:] * mean / scale).sum(), w[1:] / scale, float(c), float(g)) for w, c, g in zip(weights, cost, left + hidden)]
+            return [Fit(w[0] - (w[1:] * mean / scale).sum(), w[1:] / scale, float(c), float(g), float(h)) for w, c, g, h in zip(weights, cost, left + hidden, width)]
 
         def along(x: np.ndarray, y: np.ndarray, fold: np.ndarray, weights=weights, step=step, width=width) -> np.ndarray:
             out = 0
