@@ -7,7 +7,7 @@ import pytest
 
 from quillstat.operators import convex as C
 from quillstat.operators import kernels as K
-from quillstat.operators.model_choice import model_rows, permutation_importance
+from quillstat.operators.model_choice import model_rows, permutation_importance, sum_over_rows
 
 
 def _table(spark, x: np.ndarray, y: np.ndarray):
@@ -45,6 +45,26 @@ def test_losses_reach_their_minimum(spark):
     assert squared.cost == pytest.approx(np.linalg.lstsq(np.column_stack([np.ones(45), x]), y, rcond=None)[1][0], rel=1e-6)
 
 
+def test_large_tables_start_from_a_sample(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    x = r.normal(size=(6000, 3))
+    table, names = _table(spark, x, (x.sum(axis=1) + r.normal(size=6000) > 0).astype(float))
+    rows, passes, found = model_rows(table, names, "y", "fold"), [], []
+
+    def counted(df, body):
+        passes[-1] += df is rows
+        return sum_over_rows(df, body)
+
+    monkeypatch.setattr(C, "sum_over_rows", counted)
+    for first in (100_000, 1000):
+        monkeypatch.setattr(C, "FIRST_ROWS", first)
+        passes.append(0)
+        found.append(C.minimise(rows, [C.Task(C.hinge_loss, 1.0), C.Task(C.hinge_loss, 10.0, 2)], accuracy=1e-3))
+    for a, b in zip(*found):
+        assert a.cost == pytest.approx(b.cost, rel=1e-3)
+    assert passes[1] <= passes[0] / 2
+
+
 def _exact_svm_cost(kernel: np.ndarray, y: np.ndarray, c: float) -> float:
     """Dual optimum by steps on pairs of rows, which keep the sum of the signed weights at zero."""
     sign, a = 2 * y - 1, np.zeros(len(y))
