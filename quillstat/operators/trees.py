@@ -155,6 +155,8 @@ class PrunedTrees:
     mean: float
     #: Per penalty: leaves and mean squared error of the tree from all rows, and the mean held-out error of the others.
     path: pd.DataFrame
+    #: Per penalty: the squared error of the last tree, summed over the rows held out from it.
+    test_error: np.ndarray
 
     def best_penalty(self) -> float:
         """The penalty with the lowest held-out error; the largest one if several have it."""
@@ -247,6 +249,7 @@ def grow_trees(df: DataFrame, features: list[str], label: str, fold: str, folds:
 
     `fold` names an integer column from 0 to folds - 1. A penalty is the growth of the mean squared error that saving
     one leaf may cost; the ones tried are `shares` of the label's variance. Rows with a null are left out.
+    Rows whose fold is `folds` are held out from the last tree, which is the only one if `folds` is 0.
     What reaches the Spark driver grows with the number of branches, not with their rows.
     """
     # One array, as a condition on many columns would make Spark derive a condition for each combination of them.
@@ -276,7 +279,7 @@ def grow_trees(df: DataFrame, features: list[str], label: str, fold: str, folds:
     branches = _pruned_branches(_branches(rows, width, trunks, list(range(folds + 1))), width, scaled)
     cost, leaves, error = np.moveaxis([_joined(trunk, branches[t], scaled[t])[0][0][1] for t, trunk in enumerate(trunks) if t in branches], 0, 1)
     path = pd.DataFrame({"penalty": penalties, "leaves": leaves[-1].astype(int), "train_mse": cost[-1] / size - penalties * leaves[-1], "cv_mse": error[:-1].sum(axis=0) / size})
-    return PrunedTrees(rows, features, cuts, trunks, size, mean, path)
+    return PrunedTrees(rows, features, cuts, trunks, size, mean, path, error[-1])
 
 
 def _joined(trunk: Trunk, branches: dict[int, tuple], penalties: np.ndarray) -> tuple[dict[int, tuple], dict[int, np.ndarray]]:
@@ -291,6 +294,13 @@ def _joined(trunk: Trunk, branches: dict[int, tuple], penalties: np.ndarray) ->
     return found, leaves
 
 
+def split_gains(trees: PrunedTrees, penalty: float) -> dict[str, float]:
+    """Per feature that splits the tree at `penalty`: the decrease in the sum of squares by its splits."""
+    nodes = tree_nodes(trees, penalty).select("node", "parent", "feature", (F.col("n") * (F.col("mean") - trees.mean) ** 2).alias("square"))
+    below = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.sum("square").alias("below"))
+    return {r.feature: r.gain for r in nodes.join(below, "node").groupBy("feature").agg(F.sum(F.col("below") - F.col("square")).alias("gain")).collect()}
+
+
 def tree_nodes(trees: PrunedTrees, penalty: float) -> DataFrame:
     """The nodes of the tree from all rows, pruned at `penalty`.
 
