@@ -35,14 +35,9 @@ def bin_column(col: str, cuts: np.ndarray) -> Column:
 
 
 def cooccurrence(df: DataFrame, feats: list[str], label: str, cuts: list[np.ndarray], bins: int):
-    """Per-bin label sums Y, counts N and pairwise bin counts C, from one grouped aggregation."""
+    """Per-bin label sums Y, counts N and pairwise bin counts C, over the rows without nulls."""
     p = len(feats)
-    binned = df.select(*[bin_column(f, cuts[j]).alias(f"__b{j}") for j, f in enumerate(feats)],
-                       F.col(label).cast("double").alias("__y"))
-    # Rows sharing a bin vector are merged first (partial aggregation), then
-    # each distinct vector contributes to every (j, j') pair locally.
-    vectors = binned.groupBy(*[f"__b{j}" for j in range(p)]).agg(F.count(F.lit(1)).alias("__n"),
-                                                                  F.sum("__y").alias("__sy"))
+    values = df.select(*[F.col(f).cast("double").alias(f"__b{j}") for j, f in enumerate(feats)], F.col(label).cast("double").alias("__y"))
 
     def run(batches):
         import pandas as pd
@@ -51,18 +46,18 @@ def cooccurrence(df: DataFrame, feats: list[str], label: str, cuts: list[np.ndar
         n = np.zeros((p, bins))
         c = np.zeros((p, bins, p, bins))
         for pdf in batches:
-            b = pdf[[f"__b{j}" for j in range(p)]].to_numpy(int)
-            cnt = pdf["__n"].to_numpy(float)
-            sy = pdf["__sy"].to_numpy(float)
+            pdf = pdf.dropna()
+            b = np.column_stack([np.searchsorted(cuts[j], pdf[f"__b{j}"].to_numpy(), side="left") for j in range(p)])
+            sy = pdf["__y"].to_numpy()
             for j in range(p):
                 y[j] += np.bincount(b[:, j], weights=sy, minlength=bins)
-                n[j] += np.bincount(b[:, j], weights=cnt, minlength=bins)
+                n[j] += np.bincount(b[:, j], minlength=bins)
                 for k in range(p):
                     pair = b[:, j] * bins + b[:, k]
-                    c[j, :, k, :] += np.bincount(pair, weights=cnt, minlength=bins * bins).reshape(bins, bins)
+                    c[j, :, k, :] += np.bincount(pair, minlength=bins * bins).reshape(bins, bins)
         yield pd.DataFrame({"y": [y.ravel().tolist()], "n": [n.ravel().tolist()], "c": [c.ravel().tolist()]})
 
-    parts = vectors.mapInPandas(run, "y array<double>, n array<double>, c array<double>").collect()
+    parts = values.mapInPandas(run, "y array<double>, n array<double>, c array<double>").collect()
     y = sum(np.array(r["y"]) for r in parts).reshape(p, bins)
     n = sum(np.array(r["n"]) for r in parts).reshape(p, bins)
     c = sum(np.array(r["c"]) for r in parts).reshape(p, bins, p, bins)
