@@ -236,6 +236,19 @@ def test_nearly_all_edited_lines_are_found(spark, edits):
     assert not any(c > "　" for c in got[2]["text"])
 
 
+def test_copies_are_found_among_many_other_lines_of_their_bucket(spark):
+    """Invented lines of equal length that all share the words of two groups; each copy differs in a word of every other group."""
+    r = random.Random(7)
+    originals, copies = [], []
+    for _ in range(200):
+        words = [first + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for first in "pbcpbcpbc"]
+        originals.append(" ".join(["door sand tone east", *words]))
+        copies.append(" ".join(["door sand tone east", *[w[:-1] + "é" for w in words[:3]], *words[3:]]))
+    docs = spark.createDataFrame([(1, "\n".join(originals)), (2, "\n".join(copies))], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: ("\n".join(originals), 0), 2: ("", len(copies))}
+
+
 def test_line_hash_takes_the_majority_of_every_bit(spark):
     from quillstat.llm import fuzzy_lines
 
