@@ -249,6 +249,18 @@ def test_copies_are_found_among_many_other_lines_of_their_bucket(spark):
     assert got == {1: ("\n".join(originals), 0), 2: ("", len(copies))}
 
 
+def test_pipeline_drops_documents_whose_lines_are_all_copies(spark):
+    """Invented lines that share one bucket; the second document holds an edited copy of each."""
+    from corpus_pipeline import drop_repeated_lines
+
+    r = random.Random(8)
+    tails = [[first + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for first in "pbcpbcpbc"] for _ in range(100)]
+    originals = "\n".join(" ".join(["door sand tone east", *words]) for words in tails)
+    copies = "\n".join(" ".join(["door sand tone east", *[w[:-1] + "é" for w in words[:3]], *words[3:]]) for words in tails)
+    docs = spark.createDataFrame([(1, originals, "en", "a", 0), (2, copies, "en", "a", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert [(r["doc_id"], r["text"]) for r in drop_repeated_lines(spark, docs, "").collect()] == [(1, originals)]
+
+
 def test_line_hash_takes_the_majority_of_every_bit(spark):
     from quillstat.llm import fuzzy_lines
 
