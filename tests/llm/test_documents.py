@@ -249,6 +249,19 @@ def test_copies_are_found_among_many_other_lines_of_their_bucket(spark):
     assert got == {1: ("\n".join(originals), 0), 2: ("", len(copies))}
 
 
+def test_long_lines_whose_hashes_differ_in_many_bits_are_compared(spark):
+    """Invented lines of 120 words; their copies have one letter changed in every sixth word, which turns more than eight bits of the hash."""
+    originals, copies = [], []
+    for seed in (37, 48, 50, 58, 60):
+        r = random.Random(seed)
+        words = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(120)]
+        originals.append(" ".join(words))
+        copies.append(" ".join(w[:-1] + "é" if i % 6 == 0 else w for i, w in enumerate(words)))
+    docs = spark.createDataFrame([(1, "\n".join(originals)), (2, "\n".join(copies))], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: ("\n".join(originals), 0), 2: ("", len(copies))}
+
+
 def test_pipeline_drops_documents_whose_lines_are_all_copies(spark):
     """Invented lines that share one bucket; the second document holds an edited copy of each."""
     from corpus_pipeline import drop_repeated_lines
