@@ -82,10 +82,15 @@ def test_link_to_a_less_likely_member_of_a_group():
     assert near_duplicates._across_groups(85)(table).to_pylist() == [{"a": 2, "b": 4}]
 
 
-@pytest.mark.parametrize(("partitions", "block"), [(4, 1000), (40, 90)])
-def test_links_among_many_texts_from_one_template(spark, monkeypatch, partitions, block):
+@pytest.mark.parametrize(("partitions", "block", "paired"), [(4, 1000, 32), (40, 90, 32), (4, 1000, 500)])
+def test_links_among_many_texts_from_one_template(spark, monkeypatch, partitions, block, paired):
     """Invented texts that differ in a few places, so that most pairs are just too different and few are linked."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_duplicates, "PAIRED_SETS", paired)
+    if paired >= 500:
+        def no_copies(table: pa.Table) -> pa.Table:
+            raise AssertionError("the sets of a small bucket were copied to one task")
+        monkeypatch.setattr(near_duplicates, "_across_groups", lambda percent: no_copies)
     r = random.Random(5)
     template = [f"word{i}" for i in range(200)]
     texts = []
@@ -136,6 +141,23 @@ def test_repeated_passages(corpus, monkeypatch, documents_per_task):
     assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeated_passages(docs).collect()} == want
 
 
+def test_texts_without_candidates_are_dropped_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda df: df)
+    texts = spark.createDataFrame([(1, "one two"), (1, "one three"), (2, None), (3, "four")], "id long, text string")
+    wanted = spark.createDataFrame([(1,), (1,), (2,), (9,)], "id long")
+    full = near_duplicates._full_sets_of(wanted, texts)
+    plan = full._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("getbit")
+    assert sorted((r["id"], len(r["grams"])) for r in full.collect()) == [(1, 8), (1, 8), (2, 0)]
+
+
+def test_near_duplicates_with_repeated_and_null_ids_and_texts(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(4, one), (4, one), (2, one + " more"), (7, two), (None, two), (5, None), (5, None), (6, " "), (None, None)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(4, 56, 2, False)] * 2 + [(2, 57, 2, True), (7, 56, 7, True), (5, 0, 5, True), (5, 0, 5, True), (6, 0, 6, True)])
+
+
 def test_near_duplicate_stage_with_missing_and_repeated_ids(spark):
     import corpus_pipeline
 
