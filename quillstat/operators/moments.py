salary_shrinkage_comparison: compute moments of many columns in NumPy

Symptom: Ten times the rows (10,000 -> 100,000) raised the job's CPU time from 3.6 to 16.5 s.
Evidence: Most of it was one scan that evaluates covar_pop for each of the 153 pairs of 17 columns; generated code that long is slow for every row. Partial least squares also went through its earlier components one by one.
Fix: compute_moments reduces 12 or more columns with one matrix product per batch, as compute_moments_wide already does, and merges the parts with the same pairwise update. Partial least squares takes all earlier components in one product. Fewer columns are aggregated by Spark as before.
Effect: at 1 GB of input CPU 373 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 827 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.08 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 378 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,8 @@
 covariance matrix of a list of columns in a single Spark aggregation (partial
 aggregation on every partition, one small final merge). Spark's `covar_pop`
 merges partial results with the pairwise update of Chan, Golub and LeVeque, so
-large offsets do not cancel catastrophically. Only the p x p summary reaches
+large offsets do not cancel catastrophically. Many columns are reduced by the same
+update in NumPy. Only the p x p summary reaches
 the Spark driver; every linear model, ANOVA, VIF, selection path, ridge, lasso,
 PCA, PCR and PLS solve in this package starts from it.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Widest moment matrix collected to the Spark driver (p x p doubles).
 MAX_MOMENT_COLUMNS = 400
+# From this many columns on, the generated code of one covar_pop per pair is so long that every row costs far more than in NumPy.
+WIDE_MOMENT_COLUMNS = 12
 
 
 @dataclass
@@ -89,7 +92,9 @@ def _row_to_moments(row, cols: list[str], key: tuple = ()) -> Moments:
 
 
 def compute_moments(df: DataFrame, cols: list[str], drop_incomplete: bool = True) -> Moments:
-    """Moments of `cols` over the complete rows of `df`, in one aggregation."""
+    """Moments of `cols` over the complete rows of `df`, in one scan."""
+    if drop_incomplete and len(cols) >= WIDE_MOMENT_COLUMNS:
+        return compute_moments_wide(df, cols)
     if len(cols) > MAX_MOMENT_COLUMNS:
         raise ValueError(f"{len(cols)} columns exceed the moment limit {MAX_MOMENT_COLUMNS}")
     data = df.select([F.col(c).cast("double").alias(c) for c in cols])

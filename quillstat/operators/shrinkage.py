@@ -247,9 +247,7 @@ def pls_coefficients(sxx: np.ndarray, sxy: np.ndarray, n_comp: int) -> np.ndarra
     for a in range(n_comp):
         norm = np.linalg.norm(xty, axis=1, keepdims=True)
         w = np.where(norm > 0, xty / np.where(norm > 0, norm, 1.0), 0.0)
-        r = w.copy()
-        for j in range(a):
-            r = r - np.einsum("bi,bi->b", ps[:, j], w)[:, None] * rs[:, j]
+        r = w - np.einsum("bj,bji->bi", np.einsum("bji,bi->bj", ps[:, :a], w), rs[:, :a])
         sr = np.einsum("bij,bj->bi", sxx, r)
         tt = np.einsum("bi,bi->b", r, sr)
         safe = np.where(tt > 0, tt, 1.0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillstat.operators import classify as K
+from quillstat.operators import moments
 from quillstat.operators import regression as R
 from quillstat.operators import shrinkage as SH
 from quillstat.operators.diagnostics import dfbetas_long, influence_columns
@@ -80,6 +81,25 @@ def test_wide_moments_equal_narrow(spark):
     assert np.allclose(a.cov, b.cov, rtol=1e-8)
 
 
+def test_many_columns_are_not_aggregated_pair_by_pair(spark, monkeypatch):
+    def pairs(cols):
+        raise AssertionError("one expression per pair of columns")
+
+    monkeypatch.setattr(moments, "moments_agg_exprs", pairs)
+    x = np.random.default_rng(5).normal(1e4, 2.0, size=(60, 17))
+    cols = [f"c{i}" for i in range(17)]
+    odd = [[None] * 17, [None] + x[0, 1:].tolist(), [float("nan")] + x[1, 1:].tolist()]
+    rows = x.tolist() + [x[0].tolist()] + odd
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols)).repartition(5)
+    m = compute_moments(df, cols)
+    known = np.vstack([x, x[:1]])
+    assert m.n == 61
+    assert np.allclose(m.mean, known.mean(axis=0))
+    assert np.allclose(m.cov, np.cov(known.T, bias=True), rtol=1e-8)
+    none = compute_moments(df.where("c0 < 0"), cols)
+    assert none.n == 0 and np.isnan(none.mean).all() and np.isnan(none.cov).all()
+
+
 def test_logistic_newton_matches_numpy(spark):
     rng = np.random.default_rng(3)
     n = 300
